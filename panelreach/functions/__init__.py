@@ -4,6 +4,8 @@ from panelreach.functions.numeric import (
     NATIONAL_UNIVERSE,
     VALUE_BUCKET_OF_NULL,
     dec4,
+    exact,
+    exact_sum,
     exact_weight,
     probability_from_log,
     ratio,
@@ -17,6 +19,8 @@ __all__ = [
     "NATIONAL_UNIVERSE",
     "VALUE_BUCKET_OF_NULL",
     "dec4",
+    "exact",
+    "exact_sum",
     "exact_weight",
     "probability_from_log",
     "ratio",

@@ -57,6 +57,26 @@ def zero_as_one(p: Column | str) -> Column:
     return F.when(c == 0, F.lit(1.0)).otherwise(c)
 
 
+# Exact type for sums of measures: a double enters as its shortest decimal form, so the
+# sum is the same whatever the order of addition, partitioning or engine.
+EXACT_TYPE = DecimalType(38, 12)
+
+
+def exact(x: Column | str) -> Column:
+    """A double as an exact decimal (its shortest decimal form, to 12 places)."""
+    return _col(x).try_cast(EXACT_TYPE)
+
+
+def exact_sum(x: Column | str) -> Column:
+    """Order-independent sum of a double column, returned as a double.
+
+    Doubles added in different orders differ in their last bits, and a value
+    on a half-way point can then round either way. Summing exact decimals
+    and converting once keeps every result reproducible.
+    """
+    return F.sum(exact(x)).cast("double")
+
+
 def exact_weight(w: Column | str) -> Column:
     """A sample weight as an exact decimal, NULL counting as 0."""
     return F.coalesce(_col(w).try_cast(WEIGHT_TYPE), F.lit(0).cast(WEIGHT_TYPE))

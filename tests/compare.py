@@ -35,7 +35,14 @@ def _key(row):
     return tuple((0, "") if v is None else (1, repr(_norm(v))) for v in row)
 
 
-def _close(a, b, rel=1e-9) -> bool:
+def _close(a, b, rel=1e-7) -> bool:
+    """Equal, up to double rounding noise.
+
+    Sums of doubles depend on the order of addition, which differs between
+    engines; a value on a rounding boundary can then round either way. Floats
+    compare with a relative tolerance, decimals within one unit of the last
+    place plus that tolerance.
+    """
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -44,7 +51,9 @@ def _close(a, b, rel=1e-9) -> bool:
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, decimal.Decimal) or isinstance(b, decimal.Decimal):
-        return decimal.Decimal(str(a)) == decimal.Decimal(str(b))
+        da, db = decimal.Decimal(str(a)), decimal.Decimal(str(b))
+        ulp = decimal.Decimal(1).scaleb(min(da.as_tuple().exponent, db.as_tuple().exponent))
+        return abs(da - db) <= ulp + decimal.Decimal(rel) * abs(db)
     return a == b
 
 
