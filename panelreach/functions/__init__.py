@@ -4,8 +4,9 @@ from panelreach.functions.numeric import (
     NATIONAL_UNIVERSE,
     VALUE_BUCKET_OF_NULL,
     dec4,
-    exact,
-    exact_sum,
+    fixed_sum,
+    from_micro,
+    micro_units,
     exact_weight,
     probability_from_log,
     ratio,
@@ -19,8 +20,9 @@ __all__ = [
     "NATIONAL_UNIVERSE",
     "VALUE_BUCKET_OF_NULL",
     "dec4",
-    "exact",
-    "exact_sum",
+    "fixed_sum",
+    "from_micro",
+    "micro_units",
     "exact_weight",
     "probability_from_log",
     "ratio",

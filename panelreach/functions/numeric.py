@@ -57,24 +57,31 @@ def zero_as_one(p: Column | str) -> Column:
     return F.when(c == 0, F.lit(1.0)).otherwise(c)
 
 
-# Exact type for sums of measures: a double enters as its shortest decimal form, so the
-# sum is the same whatever the order of addition, partitioning or engine.
-EXACT_TYPE = DecimalType(38, 12)
+# Sums of measures run in whole micro-units (1e-6) as longs: exact for values with up to six
+# decimals, independent of the order of addition, and fully code-generated. Every measure of the
+# feed (factors, hours, minutes, log chances) has at most six decimals.
+MICRO = 1e6
 
 
-def exact(x: Column | str) -> Column:
-    """A double as an exact decimal (its shortest decimal form, to 12 places)."""
-    return _col(x).try_cast(EXACT_TYPE)
+def micro_units(x: Column | str) -> Column:
+    """A double as a whole number of millionths, rounded half-up (a bigint)."""
+    return F.floor(_col(x) * F.lit(MICRO) + F.lit(0.5))
 
 
-def exact_sum(x: Column | str) -> Column:
-    """Order-independent sum of a double column, returned as a double.
+def from_micro(x: Column | str) -> Column:
+    """A sum of micro-units back to a double."""
+    return _col(x) / F.lit(MICRO)
+
+
+def fixed_sum(x: Column | str) -> Column:
+    """Order-independent sum of a double column, as a double.
 
     Doubles added in different orders differ in their last bits, and a value
-    on a half-way point can then round either way. Summing exact decimals
-    and converting once keeps every result reproducible.
+    on a half-way point (the mean of two four-decimal factors, say) can then
+    round either way. Summing whole micro-units and converting once keeps
+    every result reproducible across partitionings and engines.
     """
-    return F.sum(exact(x)).cast("double")
+    return from_micro(F.sum(micro_units(x)))
 
 
 def exact_weight(w: Column | str) -> Column:

@@ -4,7 +4,7 @@ Viewing rows fanned out to nodes (see operators.selection.by_node) are cut
 into slices: quarter hours, content-days or content quarter hours. Per slice
 the projection factors are averaged over rows; per node a weighted average
 factor (WAF, population households per sample household) scales the node's
-distinct sample households. Sums of doubles are exact (functions.exact_sum),
+distinct sample households. Sums of doubles are exact (functions.fixed_sum),
 because averages of four-decimal factors often fall exactly half-way between
 two four-decimal results, where summation order must not decide the rounding.
 
@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, exact, exact_sum, ratio, whole
+from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, ratio, whole
 from panelreach.operators.selection import bounded_broadcast
 
 # Slice grains: quarter hour, content item per broadcast day, content item per quarter hour.
@@ -31,69 +31,92 @@ CONTENT_INTERVAL = ("content_id", "time_id")
 
 
 def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Partial sums per (node, slice, household); every row counts, repeats included."""
-    return viewing.groupBy("node", *grain, "hh_id").agg(
+    """Partial sums per (node, slice, household), plus one row per (node, household).
+
+    One grouping-sets aggregate makes both levels from a single scan:
+    ``_level`` is 0 on slice rows and non-zero on node-household rows, whose
+    slice columns are NULL. Every row counts, repeats included.
+    """
+    cols = ["node", *grain, "hh_id"]
+    return viewing.groupingSets([cols, ["node", "hh_id"]], *cols).agg(
         F.sum("seconds").alias("secs"),
-        F.sum(exact("adj_reach_factor")).alias("rf_sum"),
+        F.sum(micro_units("adj_reach_factor")).alias("rf_sum"),
         F.count("adj_reach_factor").alias("rf_rows"),
-        F.sum(exact("adj_volume_factor")).alias("vf_sum"),
+        F.sum(micro_units("adj_volume_factor")).alias("vf_sum"),
         F.count("adj_volume_factor").alias("vf_rows"),
         F.min("network_id").alias("min_network_id"),
+        F.grouping_id().alias("_level"),
     )
 
 
-def slice_stats(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Per (node, slice): secs, hhs (distinct households), row means rf and vf, and their products."""
-    g = hh_slices.groupBy("node", *grain).agg(
+def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Per (node, slice) on slice rows, per node on node rows: hhs counts the households."""
+    g = hh_slices.groupBy("node", *grain, "_level").agg(
         F.sum("secs").alias("secs"),
         F.count(F.lit(1)).alias("hhs"),
-        ratio(F.sum("rf_sum").cast("double"), F.sum("rf_rows")).alias("rf"),
-        ratio(F.sum("vf_sum").cast("double"), F.sum("vf_rows")).alias("vf"),
+        ratio(from_micro(F.sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
+        ratio(from_micro(F.sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
         F.min("min_network_id").alias("min_network_id"),
     )
     return g.select(
-        "node", *grain, "secs", "hhs", "rf", "vf",
+        "node", *grain, "_level", "secs", "hhs", "rf", "vf",
         (F.col("hhs") * F.col("rf")).alias("proj_hhs"),
         (F.col("secs") * F.col("vf")).alias("proj_secs"),
         "min_network_id",
     )
 
 
+def slice_stats(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Per (node, slice): secs, hhs (distinct households), row means rf and vf, and their products."""
+    return _levels(hh_slices, grain).where(F.col("_level") == 0).drop("_level")
+
+
 def with_min_depth(stats: DataFrame, min_depth: DataFrame) -> DataFrame:
     """Attach each node's smallest hierarchy depth (a per-label lookup)."""
     return stats.join(bounded_broadcast(min_depth), "node", "left")
 
 
-def node_weighting(slices: DataFrame) -> DataFrame:
-    """Per node: num = sum(hhs x rf), sum_hhs, the summed projected seconds and both WAFs.
+def _wafs(num: str, sum_hhs: str) -> list:
+    """waf_early = dec4(num / sum_hhs) rounds after dividing; waf_late = dec4(num) / sum_hhs rounds the numerator."""
+    return [
+        dec4(ratio(from_micro(num), sum_hhs)).alias("waf_early"),
+        ratio(dec4(from_micro(num)).cast("double"), sum_hhs).alias("waf_late"),
+    ]
 
-    waf_early = dec4(num / sum_hhs) rounds after dividing; waf_late =
-    dec4(num) / sum_hhs rounds only the numerator. Both are NULL when num is.
-    """
+
+def node_weighting(slices: DataFrame) -> DataFrame:
+    """Per node from slice rows: num = sum(hhs x rf), sum_hhs, summed projected seconds and both WAFs."""
     g = slices.groupBy("node").agg(
-        F.sum(exact("proj_hhs")).alias("num"),
+        F.sum(micro_units("proj_hhs")).alias("num"),
         F.sum("hhs").alias("sum_hhs"),
-        exact_sum("proj_secs").alias("proj_secs"),
-    )
-    return g.select(
-        "node", "num", "sum_hhs", "proj_secs",
-        dec4(ratio(F.col("num").cast("double"), "sum_hhs")).alias("waf_early"),
-        ratio(dec4("num").cast("double"), "sum_hhs").alias("waf_late"),
+        fixed_sum("proj_secs").alias("proj_secs"),
     )
+    return g.select("node", "num", "sum_hhs", "proj_secs", *_wafs("num", "sum_hhs"))
 
 
 def node_reach(hh_slices: DataFrame) -> DataFrame:
     """Distinct sample households per node across all its slices."""
-    return hh_slices.select("node", "hh_id").distinct().groupBy("node").agg(F.count(F.lit(1)).alias("reach"))
+    return hh_slices.where(F.col("_level") != 0).groupBy("node").agg(F.count(F.lit(1)).alias("reach"))
 
 
 def node_projection(hh_slices: DataFrame, grain: Sequence[str], rounding: str = "late") -> DataFrame:
-    """Per node: reach, waf, proj_households = dec4(reach x waf), proj_minutes = trunc(sum(secs x vf) / 60)."""
+    """Per node: reach, waf, proj_households = dec4(reach x waf), proj_minutes = trunc(sum(secs x vf) / 60).
+
+    Slice and reach rows flow through the same two aggregations, so the
+    viewing rows are scanned, joined and shuffled once.
+    """
     if rounding not in ("late", "early"):
         raise ValueError("rounding is 'late' or 'early'")
-    weighting = node_weighting(slice_stats(hh_slices, grain))
+    on_slice = F.col("_level") == 0
+    g = _levels(hh_slices, grain).groupBy("node").agg(
+        F.sum(F.when(on_slice, micro_units("proj_hhs"))).alias("num"),
+        F.sum(F.when(on_slice, F.col("hhs"))).alias("sum_hhs"),
+        fixed_sum(F.when(on_slice, F.col("proj_secs"))).alias("proj_secs"),
+        F.max(F.when(~on_slice, F.col("hhs"))).alias("reach"),
+    ).where(F.col("sum_hhs").isNotNull())
+    weighted = g.select("node", "reach", "proj_secs", *_wafs("num", "sum_hhs"))
     waf = F.col("waf_late") if rounding == "late" else F.col("waf_early")
-    return weighting.join(node_reach(hh_slices), "node").select(
+    return weighted.select(
         "node",
         "reach",
         waf.alias("waf"),
@@ -116,6 +139,6 @@ def distinct_households(rows: DataFrame) -> DataFrame:
 def row_weighted(viewing: DataFrame) -> DataFrame:
     """Per node: trunc(sum(seconds x adj_volume_factor) / 60), each row weighted by its own factor, and reach."""
     return viewing.groupBy("node").agg(
-        whole(ratio(exact_sum(F.col("seconds") * F.col("adj_volume_factor")), F.lit(60.0))).alias("proj_minutes"),
+        whole(ratio(fixed_sum(F.col("seconds") * F.col("adj_volume_factor")), F.lit(60.0))).alias("proj_minutes"),
         F.count_distinct("hh_id").alias("reach"),
     )

@@ -7,8 +7,8 @@ chance of exactly 0 counting as one whole viewer. Per household and content
 item, the co-viewing factor (CVF) is person minutes per household minute.
 Weighted medians of both over households (operators.weighted) turn
 projected households and minutes into persons and person minutes. Sums of
-doubles are exact (functions.exact_sum), so a median never depends on the
-order in which partitions were added.
+measures are exact (functions.fixed_sum); VPVH, a sum of probabilities with
+any number of decimals, is a plain double sum.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, exact, exact_sum, probability_from_log, ratio, whole, zero_as_one
+from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, probability_from_log, ratio, whole, zero_as_one
 
 
 def person_probability(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household, person): p, summed model minutes, max household minutes and weight."""
     return persons.groupBy(*keys, "hh_id", "person_id").agg(
-        probability_from_log(exact_sum("log10_miss")).alias("p"),
-        exact_sum("model_minutes").alias("model_minutes"),
+        probability_from_log(fixed_sum("log10_miss")).alias("p"),
+        fixed_sum("model_minutes").alias("model_minutes"),
         F.max("hh_minutes").alias("hh_minutes"),
         F.max("hh_weight").alias("hh_weight"),
     )
@@ -34,9 +34,9 @@ def person_probability(persons: DataFrame, keys: Sequence[str] = ("node",)) -> D
 def household_viewers(probabilities: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household): vpvh, persons, person and household minutes, their ratio, min weight."""
     g = probabilities.groupBy(*keys, "hh_id").agg(
-        exact_sum(zero_as_one("p")).alias("vpvh"),
+        F.sum(zero_as_one("p")).alias("vpvh"),
         F.count(F.lit(1)).alias("persons"),
-        exact_sum("model_minutes").alias("person_minutes"),
+        fixed_sum("model_minutes").alias("person_minutes"),
         F.max("hh_minutes").alias("hh_minutes"),
         F.min("hh_weight").alias("hh_weight"),
     )
@@ -47,7 +47,7 @@ def household_viewers(probabilities: DataFrame, keys: Sequence[str] = ("node",))
 def household_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household, content item): cvf = sum(model minutes) / max(household minutes), min weight."""
     return persons.groupBy(*keys, "hh_id", "content_id").agg(
-        ratio(exact_sum("model_minutes"), F.max("hh_minutes")).alias("cvf"),
+        ratio(fixed_sum("model_minutes"), F.max("hh_minutes")).alias("cvf"),
         F.min("hh_weight").alias("hh_weight"),
     )
 
@@ -55,16 +55,16 @@ def household_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) ->
 def pooled_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household): CVF pooled over content items, sum(person minutes) / sum(household minutes)."""
     per_item = persons.groupBy(*keys, "hh_id", "content_id").agg(
-        F.sum(exact("model_minutes")).alias("pm"), F.max("hh_minutes").alias("hm"), F.max("hh_weight").alias("hw"))
+        F.sum(micro_units("model_minutes")).alias("pm"), F.max("hh_minutes").alias("hm"), F.max("hh_weight").alias("hw"))
     return per_item.groupBy(*keys, "hh_id").agg(
-        ratio(F.sum("pm").cast("double"), exact_sum("hm")).alias("cvf"), F.min("hw").alias("hh_weight"))
+        ratio(from_micro(F.sum("pm")), fixed_sum("hm")).alias("cvf"), F.min("hw").alias("hh_weight"))
 
 
 def selection_viewers(persons: DataFrame) -> DataFrame:
     """Per household over the given rows, without node: vpvh and min of the persons' max weights."""
     prob = persons.groupBy("hh_id", "person_id").agg(
-        probability_from_log(exact_sum("log10_miss")).alias("p"), F.max("hh_weight").alias("w"))
-    return prob.groupBy("hh_id").agg(exact_sum(zero_as_one("p")).alias("vpvh"), F.min("w").alias("hh_weight"))
+        probability_from_log(fixed_sum("log10_miss")).alias("p"), F.max("hh_weight").alias("w"))
+    return prob.groupBy("hh_id").agg(F.sum(zero_as_one("p")).alias("vpvh"), F.min("w").alias("hh_weight"))
 
 
 def apply_person_factors(households: DataFrame, factors: DataFrame, on: str | Sequence[str] = "node") -> DataFrame:

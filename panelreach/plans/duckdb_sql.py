@@ -12,24 +12,19 @@ def r4(x: str, precision: int = 38) -> str:
     return f"CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,4)) AS DECIMAL({precision},4))"
 
 
-def ex(x: str) -> str:
-    """A double as an exact decimal of its shortest decimal form, like functions.exact."""
-    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,12))"
-
-
-def dbl(x: str) -> str:
-    """An exact decimal back to the nearest double."""
-    return f"CAST(CAST({x} AS VARCHAR) AS DOUBLE)"
+def micro(x: str) -> str:
+    """A double as whole millionths, rounded half-up, like functions.micro_units."""
+    return f"CAST(floor(({x}) * 1e6 + 0.5) AS BIGINT)"
 
 
 def sum_ex(x: str) -> str:
-    """Order-independent sum of doubles, like functions.exact_sum."""
-    return dbl(f"sum({ex(x)})")
+    """Order-independent sum of doubles, like functions.fixed_sum."""
+    return f"(sum({micro(x)}) / 1e6)"
 
 
 def avg_ex(x: str) -> str:
-    """Mean of the non-NULL values from the exact sum."""
-    return f"{dbl(f'sum({ex(x)})')} / NULLIF(count({x}), 0)"
+    """Mean of the non-NULL values from the fixed-point sum."""
+    return f"{sum_ex(x)} / NULLIF(count({x}), 0)"
 
 
 def trunc_long(x: str) -> str:

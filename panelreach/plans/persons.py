@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, exact_sum, ratio, whole
+from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
 from panelreach.operators.selection import by_node, in_selection, node_bridge, selected_content
 from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
-from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, ex, r4, sum_ex, trunc_long
+from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
 from panelreach.plans.duckdb_sql import weighted_median as wm_sql
 from panelreach.plans.households import _projection_sql
 from panelreach.sources.tables import read_table
@@ -169,7 +169,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
     else:
         once = in_selection(tuning, selected_content(hierarchy, nodes))
         households = once.agg(
-            whole(ratio(exact_sum(F.col("seconds") * F.col("adj_volume_factor")), F.lit(60.0))).alias("proj_minutes"),
+            whole(ratio(fixed_sum(F.col("seconds") * F.col("adj_volume_factor")), F.lit(60.0))).alias("proj_minutes"),
             F.count_distinct("hh_id").alias("reach"),
             F.count(F.lit(1)).alias("_rows"),
         ).where(F.col("_rows") > 0)
@@ -219,7 +219,7 @@ _PROB = f"""prob AS (SELECT node, hh_id, person_id, 1 - pow(10, {sum_ex('log10_m
                         {sum_ex('model_minutes')} AS model_minutes,
                         max(hh_minutes) AS hh_minutes, max(hh_weight) AS hh_weight
                  FROM pv GROUP BY node, hh_id, person_id)"""
-_HV = f"""hv AS (SELECT node, hh_id, {sum_ex('CASE WHEN p = 0 THEN 1 ELSE p END')} AS vpvh, count(*) AS persons,
+_HV = f"""hv AS (SELECT node, hh_id, sum(CASE WHEN p = 0 THEN 1 ELSE p END) AS vpvh, count(*) AS persons,
                       {sum_ex('model_minutes')} AS person_minutes, max(hh_minutes) AS hh_minutes,
                       {sum_ex('model_minutes')} / NULLIF(max(hh_minutes), 0) AS minutes_ratio,
                       min(hh_weight) AS hh_weight
@@ -233,7 +233,7 @@ _SEL_HV = f"""sel_pv AS (SELECT 'per_node' AS mode, * FROM pv
                     WHERE content_id IN (SELECT content_id FROM hierarchy)),
   sel_prob AS (SELECT mode, hh_id, person_id, 1 - pow(10, {sum_ex('log10_miss')}) AS p, max(hh_weight) AS w
                FROM sel_pv GROUP BY mode, hh_id, person_id),
-  sel_hv AS (SELECT mode, hh_id, {sum_ex('CASE WHEN p = 0 THEN 1 ELSE p END')} AS vpvh, min(w) AS hh_weight
+  sel_hv AS (SELECT mode, hh_id, sum(CASE WHEN p = 0 THEN 1 ELSE p END) AS vpvh, min(w) AS hh_weight
              FROM sel_prob GROUP BY mode, hh_id)"""
 _SEL_COV = f"""sel_cov AS (SELECT 'per_node' AS mode, cvf, hh_weight FROM cov
                      UNION ALL
@@ -247,10 +247,10 @@ HOUSEHOLD_COVIEWING_SQL = f"WITH {BRIDGE}, {PERSONS_BY_NODE}, {_COV} SELECT * FR
 NODE_MEDIAN_VPVH_SQL = f"WITH {BRIDGE}, {PERSONS_BY_NODE}, {_PROB}, {_HV}, {wm_sql('hv', 'node', 'vpvh', 'hh_weight', 'vpvh')}"
 NODE_MEDIAN_CVF_SQL = f"WITH {BRIDGE}, {PERSONS_BY_NODE}, {_COV}, {wm_sql('cov', 'node', 'cvf', 'hh_weight', 'cvf')}"
 NODE_MEDIAN_CVF_POOLED_SQL = f"""WITH {BRIDGE}, {PERSONS_BY_NODE},
-  item AS (SELECT node, hh_id, content_id, sum({ex('model_minutes')}) AS pm, max(hh_minutes) AS hm,
+  item AS (SELECT node, hh_id, content_id, sum({micro('model_minutes')}) AS pm, max(hh_minutes) AS hm,
                   max(hh_weight) AS hw
            FROM pv GROUP BY node, hh_id, content_id),
-  pooled AS (SELECT node, hh_id, CAST(CAST(sum(pm) AS VARCHAR) AS DOUBLE) / NULLIF({sum_ex('hm')}, 0) AS cvf,
+  pooled AS (SELECT node, hh_id, (sum(pm) / 1e6) / NULLIF({sum_ex('hm')}, 0) AS cvf,
                     min(hw) AS hh_weight FROM item GROUP BY node, hh_id),
   {wm_sql('pooled', 'node', 'cvf', 'hh_weight', 'cvf')}"""
 SELECTION_HOUSEHOLD_VIEWERS_SQL = f"WITH {BRIDGE}, {PERSONS_BY_NODE}, {_SEL_HV} SELECT * FROM sel_hv"
