@@ -30,21 +30,26 @@ CONTENT_DAY = ("content_id", "broadcast_day")
 CONTENT_INTERVAL = ("content_id", "time_id")
 
 
-def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
+def household_slices(viewing: DataFrame, grain: Sequence[str], selection: bool = False) -> DataFrame:
     """Partial sums per (node, slice, household), plus one row per (node, household).
 
     One grouping-sets aggregate makes both levels from a single scan:
     ``_level`` is 0 on slice rows and non-zero on node-household rows, whose
-    slice columns are NULL. Every row counts, repeats included.
+    slice columns are NULL. With ``selection`` a third level holds one row per
+    household of the whole selection (node NULL too), for selection reach.
+    Every row counts, repeats included; ``row_secs`` sums seconds x the row's
+    own volume factor.
     """
     cols = ["node", *grain, "hh_id"]
-    return viewing.groupingSets([cols, ["node", "hh_id"]], *cols).agg(
+    sets = [cols, ["node", "hh_id"]] + ([["hh_id"]] if selection else [])
+    return viewing.groupingSets(sets, *cols).agg(
         F.sum("seconds").alias("secs"),
         F.sum(micro_units("adj_reach_factor")).alias("rf_sum"),
         F.count("adj_reach_factor").alias("rf_rows"),
         F.sum(micro_units("adj_volume_factor")).alias("vf_sum"),
         F.count("adj_volume_factor").alias("vf_rows"),
         F.min("network_id").alias("min_network_id"),
+        F.sum(micro_units(F.col("seconds") * F.col("adj_volume_factor"))).alias("row_secs"),
         F.grouping_id().alias("_level"),
     )
 
@@ -57,9 +62,10 @@ def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
         ratio(from_micro(F.sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
         ratio(from_micro(F.sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
         F.min("min_network_id").alias("min_network_id"),
+        F.sum("row_secs").alias("row_secs"),
     )
     return g.select(
-        "node", *grain, "_level", "secs", "hhs", "rf", "vf",
+        "node", *grain, "_level", "secs", "hhs", "rf", "vf", "row_secs",
         (F.col("hhs") * F.col("rf")).alias("proj_hhs"),
         (F.col("secs") * F.col("vf")).alias("proj_secs"),
         "min_network_id",
@@ -68,7 +74,7 @@ def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
 
 def slice_stats(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per (node, slice): secs, hhs (distinct households), row means rf and vf, and their products."""
-    return _levels(hh_slices, grain).where(F.col("_level") == 0).drop("_level")
+    return _levels(hh_slices, grain).where(F.col("_level") == 0).drop("_level", "row_secs")
 
 
 def with_min_depth(stats: DataFrame, min_depth: DataFrame) -> DataFrame:
@@ -99,24 +105,31 @@ def node_reach(hh_slices: DataFrame) -> DataFrame:
     return hh_slices.where(F.col("_level") != 0).groupBy("node").agg(F.count(F.lit(1)).alias("reach"))
 
 
-def node_projection(hh_slices: DataFrame, grain: Sequence[str], rounding: str = "late") -> DataFrame:
-    """Per node: reach, waf, proj_households = dec4(reach x waf), proj_minutes = trunc(sum(secs x vf) / 60).
+def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """One row per node: reach, both WAFs, projected and row-weighted seconds.
 
     Slice and reach rows flow through the same two aggregations, so the
-    viewing rows are scanned, joined and shuffled once.
+    viewing rows are scanned, joined and shuffled once. When the slices were
+    built with ``selection``, one more row with a NULL node carries the
+    selection's distinct households in ``reach``.
     """
-    if rounding not in ("late", "early"):
-        raise ValueError("rounding is 'late' or 'early'")
     on_slice = F.col("_level") == 0
     g = _levels(hh_slices, grain).groupBy("node").agg(
         F.sum(F.when(on_slice, micro_units("proj_hhs"))).alias("num"),
         F.sum(F.when(on_slice, F.col("hhs"))).alias("sum_hhs"),
         fixed_sum(F.when(on_slice, F.col("proj_secs"))).alias("proj_secs"),
         F.max(F.when(~on_slice, F.col("hhs"))).alias("reach"),
-    ).where(F.col("sum_hhs").isNotNull())
-    weighted = g.select("node", "reach", "proj_secs", *_wafs("num", "sum_hhs"))
+        from_micro(F.sum(F.when(~on_slice, F.col("row_secs")))).alias("row_secs"),
+    )
+    return g.select("node", "reach", "proj_secs", "row_secs", "sum_hhs", *_wafs("num", "sum_hhs"))
+
+
+def project(totals: DataFrame, rounding: str = "late") -> DataFrame:
+    """Node rows of node_totals as reach, waf, proj_households = dec4(reach x waf) and proj_minutes."""
+    if rounding not in ("late", "early"):
+        raise ValueError("rounding is 'late' or 'early'")
     waf = F.col("waf_late") if rounding == "late" else F.col("waf_early")
-    return weighted.select(
+    return totals.where(F.col("node").isNotNull()).select(
         "node",
         "reach",
         waf.alias("waf"),
@@ -125,6 +138,11 @@ def node_projection(hh_slices: DataFrame, grain: Sequence[str], rounding: str =
     )
 
 
+def node_projection(hh_slices: DataFrame, grain: Sequence[str], rounding: str = "late") -> DataFrame:
+    """Per node: reach, waf, proj_households = dec4(reach x waf), proj_minutes = trunc(sum(secs x vf) / 60)."""
+    return project(node_totals(hh_slices, grain), rounding)
+
+
 def selection_factor(projection: DataFrame) -> DataFrame:
     """One row: dec4(sum of projected households / sum of reach) over node rows."""
     return projection.agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
 from panelreach.operators.selection import by_node, in_selection, node_bridge, selected_content
-from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
+from panelreach.operators.weighted import approx_weighted_median, materialize, running_weight, weighted_median
 from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
 from panelreach.plans.duckdb_sql import weighted_median as wm_sql
 from panelreach.plans.households import _projection_sql
@@ -29,10 +30,19 @@ def _persons(spark: SparkSession, data_dir: str, nodes: Nodes) -> DataFrame:
 
 # ---- per node ---------------------------------------------------------------------------------
 
+def _both(build_a, build_b):
+    """Build two DataFrames at once; each may write an intermediate, and Spark runs those jobs side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        a, b = pool.submit(build_a), pool.submit(build_b)
+        return a.result(), b.result()
+
+
 def node_medians(persons_by_node: DataFrame) -> DataFrame:
     """Per node: weighted medians of CVF (per household and item) and VPVH (per household)."""
-    cvf = weighted_median(P.household_coviewing(persons_by_node), ["node"], "cvf", "hh_weight")
-    vpvh = weighted_median(P.household_viewers(P.person_probability(persons_by_node)), ["node"], "vpvh", "hh_weight")
+    cvf, vpvh = _both(
+        lambda: weighted_median(P.household_coviewing(persons_by_node), ["node"], "cvf", "hh_weight"),
+        lambda: weighted_median(P.household_viewers(P.person_probability(persons_by_node)), ["node"], "vpvh",
+                                "hh_weight"))
     return cvf.join(vpvh, "node")
 
 
@@ -115,9 +125,10 @@ def selection_entries(person_viewing: DataFrame, hierarchy: DataFrame, nodes: No
 def selection_medians(person_viewing: DataFrame, hierarchy: DataFrame, nodes: Nodes,
                       modes: Sequence[str] = (PER_NODE, DEDUPLICATED)) -> tuple[DataFrame, DataFrame]:
     viewers, coviewing = selection_entries(person_viewing, hierarchy, nodes, modes)
-    vpvh = weighted_median(viewers, ["mode"], "vpvh", "hh_weight").select("mode", F.lit("P1").alias("node"), "vpvh")
-    cvf = weighted_median(coviewing, ["mode"], "cvf", "hh_weight").select("mode", F.lit("P1").alias("node"), "cvf")
-    return vpvh, cvf
+    vpvh, cvf = _both(lambda: weighted_median(viewers, ["mode"], "vpvh", "hh_weight"),
+                      lambda: weighted_median(coviewing, ["mode"], "cvf", "hh_weight"))
+    return (vpvh.select("mode", F.lit("P1").alias("node"), "vpvh"),
+            cvf.select("mode", F.lit("P1").alias("node"), "cvf"))
 
 
 def selection_household_viewers(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
@@ -151,21 +162,33 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
     medians; 'deduplicated' adds one P1 row where each tuning row, content
     item and household counts once.
     """
+    if total not in (None, PER_NODE, DEDUPLICATED):
+        raise ValueError("total is None, 'per_node' or 'deduplicated'")
     bridge = node_bridge(hierarchy, nodes)
     viewing = by_node(tuning, bridge)
-    projection = H.node_projection(H.household_slices(viewing, grain), grain, "late")
-    rows = P.apply_person_factors(projection, node_medians(by_node(person_viewing, bridge)))
+
+    def node_level() -> DataFrame:
+        t = H.node_totals(H.household_slices(viewing, grain), grain)
+        return materialize(t) if total is not None else t
+
+    def selection_level():
+        return selection_medians(person_viewing, hierarchy, nodes, modes=(total,)) if total else (None, None)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        parts = [pool.submit(node_level), pool.submit(node_medians, by_node(person_viewing, bridge)),
+                 pool.submit(selection_level)]
+        totals, medians, (vpvh, cvf) = (f.result() for f in parts)
+    projection = H.project(totals, "late")
+    rows = P.apply_person_factors(projection, medians)
     if total is None:
         return rows
-    if total not in (PER_NODE, DEDUPLICATED):
-        raise ValueError("total is None, 'per_node' or 'deduplicated'")
     factor = H.selection_factor(
         projection if grain == H.INTERVAL
         else H.node_projection(H.household_slices(viewing, H.INTERVAL), H.INTERVAL, "late"))
-    vpvh, cvf = selection_medians(person_viewing, hierarchy, nodes, modes=(total,))
     medians = cvf.select("cvf").crossJoin(vpvh.select("vpvh"))
     if total == PER_NODE:
-        households = H.row_weighted(viewing)
+        households = totals.where(F.col("node").isNotNull()).select(
+            "node", whole(ratio("row_secs", F.lit(60.0))).alias("proj_minutes"), "reach")
     else:
         once = in_selection(tuning, selected_content(hierarchy, nodes))
         households = once.agg(
