@@ -60,6 +60,36 @@ def pooled_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> Dat
         ratio(from_micro(F.sum("pm")), fixed_sum("hm")).alias("cvf"), F.min("hw").alias("hh_weight"))
 
 
+COVIEWING_LEVEL, VIEWER_LEVEL = 1, 2
+
+
+def median_entries(persons: DataFrame) -> DataFrame:
+    """Both median inputs from one pass over the person rows.
+
+    A grouping-sets aggregate yields (node, household, item) rows and
+    (node, household, person) rows together; one more aggregation turns the
+    first into co-viewing entries (cvf, min weight) and rolls the second up
+    to viewer entries per household (vpvh, min of the persons' max weights).
+    ``_level`` tells them apart (COVIEWING_LEVEL, VIEWER_LEVEL); content_id is
+    NULL on viewer entries, cvf and vpvh on the other kind.
+    """
+    cols = ["node", "hh_id", "content_id", "person_id"]
+    first = persons.groupingSets([["node", "hh_id", "content_id"], ["node", "hh_id", "person_id"]], *cols).agg(
+        F.sum(micro_units("model_minutes")).alias("_mm"),
+        F.max("hh_minutes").alias("_hm"),
+        F.min("hh_weight").alias("_w_min"),
+        F.max("hh_weight").alias("_w_max"),
+        F.sum(micro_units("log10_miss")).alias("_log"),
+        F.grouping_id().alias("_level"),
+    )
+    viewer = F.col("_level") == VIEWER_LEVEL
+    return first.groupBy("node", "hh_id", "content_id", "_level").agg(
+        ratio(from_micro(F.sum("_mm")), F.max("_hm")).alias("cvf"),
+        F.sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log"))))).alias("vpvh"),
+        F.min(F.when(viewer, F.col("_w_max")).otherwise(F.col("_w_min"))).alias("hh_weight"),
+    )
+
+
 def selection_viewers(persons: DataFrame) -> DataFrame:
     """Per household over the given rows, without node: vpvh and min of the persons' max weights."""
     prob = persons.groupBy("hh_id", "person_id").agg(

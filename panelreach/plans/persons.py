@@ -38,11 +38,15 @@ def _both(build_a, build_b):
 
 
 def node_medians(persons_by_node: DataFrame) -> DataFrame:
-    """Per node: weighted medians of CVF (per household and item) and VPVH (per household)."""
+    """Per node: weighted medians of CVF (per household and item) and VPVH (per household).
+
+    Both entry kinds come from one pass over the person rows, written once.
+    """
+    entries = materialize(P.median_entries(persons_by_node))
+    level = F.col("_level")
     cvf, vpvh = _both(
-        lambda: weighted_median(P.household_coviewing(persons_by_node), ["node"], "cvf", "hh_weight"),
-        lambda: weighted_median(P.household_viewers(P.person_probability(persons_by_node)), ["node"], "vpvh",
-                                "hh_weight"))
+        lambda: weighted_median(entries.where(level == P.COVIEWING_LEVEL), ["node"], "cvf", "hh_weight"),
+        lambda: weighted_median(entries.where(level == P.VIEWER_LEVEL), ["node"], "vpvh", "hh_weight"))
     return cvf.join(vpvh, "node")
 
 
@@ -168,8 +172,8 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
     viewing = by_node(tuning, bridge)
 
     def node_level() -> DataFrame:
-        t = H.node_totals(H.household_slices(viewing, grain), grain)
-        return materialize(t) if total is not None else t
+        # One small row per node, written once: it feeds the node rows and the totals.
+        return materialize(H.node_totals(H.household_slices(viewing, grain), grain))
 
     def selection_level():
         return selection_medians(person_viewing, hierarchy, nodes, modes=(total,)) if total else (None, None)
