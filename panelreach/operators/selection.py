@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is broadcast to every task instead of shuffled.
@@ -66,3 +66,34 @@ def by_node(rows: DataFrame, bridge: DataFrame) -> DataFrame:
 def in_selection(rows: DataFrame, content: DataFrame) -> DataFrame:
     """Rows whose content belongs to any selected node, each row once."""
     return rows.join(bounded_broadcast(content), "content_id", "left_semi")
+
+
+def node_keys(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
+    """Selected labels with a bigint key each: (node, node_key).
+
+    Heavy aggregations, sorts and shuffles carry the 8-byte key instead of
+    the label, which can be dozens of characters. The key is a 64-bit hash of
+    the label; one small job checks that no two selected labels share a key,
+    and only then, in the astronomically rare case, labels are numbered in
+    sort order instead (a window over the label list, which the catalogue
+    bounds).
+    """
+    labels = select_nodes(hierarchy, nodes).select("node").distinct()
+    hashed = labels.withColumn("node_key", F.xxhash64("node"))
+    counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("node_key").alias("k")).first()
+    if counts.n == counts.k:
+        return hashed
+    return labels.withColumn("node_key", F.dense_rank().over(Window.orderBy("node")).cast("bigint"))
+
+
+def keyed_bridge(hierarchy: DataFrame, keys: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
+    """(content_id, node) pairs of the selection with ``node`` holding the label's key."""
+    return (node_bridge(hierarchy, nodes).join(bounded_broadcast(keys), "node")
+            .select("content_id", F.col("node_key").alias("node")))
+
+
+def with_labels(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Swap node keys back for labels, keeping the column order; a small lookup join."""
+    lookup = bounded_broadcast(keys.select(F.col("node_key").alias("node"), F.col("node").alias("_label")))
+    return df.join(lookup, "node").select(
+        *[F.col("_label").alias("node") if c == "node" else F.col(c) for c in df.columns])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
-from panelreach.operators.selection import by_node, in_selection, node_bridge, selected_content
+from panelreach.operators.selection import by_node, in_selection, keyed_bridge, node_keys, selected_content, with_labels
 from panelreach.operators.weighted import approx_weighted_median, materialize, running_weight, weighted_median
 from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
 from panelreach.plans.duckdb_sql import weighted_median as wm_sql
@@ -23,9 +23,19 @@ PER_NODE, DEDUPLICATED = "per_node", "deduplicated"
 REPORT_COLUMNS = ["node", "proj_minutes", "proj_households", "cvf", "vpvh", "person_minutes", "person_reach"]
 
 
-def _persons(spark: SparkSession, data_dir: str, nodes: Nodes) -> DataFrame:
-    bridge = node_bridge(read_table(spark, data_dir, "hierarchy"), nodes)
-    return by_node(read_table(spark, data_dir, "person_viewing"), bridge)
+def _persons(spark: SparkSession, data_dir: str, nodes: Nodes) -> tuple[DataFrame, DataFrame]:
+    """Person rows fanned out to the selected nodes, keyed by node key, and the label keys."""
+    hierarchy = read_table(spark, data_dir, "hierarchy")
+    keys = node_keys(hierarchy, nodes)
+    return by_node(read_table(spark, data_dir, "person_viewing"), keyed_bridge(hierarchy, keys, nodes)), keys
+
+
+def _labelled(build):
+    """Run ``build`` on the keyed person rows of a job and put the node labels back on its result."""
+    def job(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
+        persons, keys = _persons(spark, data_dir, nodes)
+        return with_labels(build(persons), keys)
+    return job
 
 
 # ---- per node ---------------------------------------------------------------------------------
@@ -50,45 +60,52 @@ def node_medians(persons_by_node: DataFrame) -> DataFrame:
     return cvf.join(vpvh, "node")
 
 
+def _viewers(persons: DataFrame) -> DataFrame:
+    return P.household_viewers(P.person_probability(persons))
+
+
 def person_view_probability(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node, household and person: chance of watching at least one item, minutes and household figures."""
-    return P.person_probability(_persons(spark, data_dir, nodes))
+    return _labelled(P.person_probability)(spark, data_dir, nodes)
 
 
 def household_viewers(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node and household: viewers per viewing household, persons, minutes and weight."""
-    return P.household_viewers(P.person_probability(_persons(spark, data_dir, nodes)))
+    return _labelled(_viewers)(spark, data_dir, nodes)
 
 
 def household_coviewing(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node, household and content item: co-viewing factor and household weight."""
-    return P.household_coviewing(_persons(spark, data_dir, nodes))
+    return _labelled(P.household_coviewing)(spark, data_dir, nodes)
 
 
 def node_median_vpvh(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node: weighted median of viewers per viewing household."""
-    return weighted_median(household_viewers(spark, data_dir, nodes), ["node"], "vpvh", "hh_weight")
+    return _labelled(lambda p: weighted_median(_viewers(p), ["node"], "vpvh", "hh_weight"))(spark, data_dir, nodes)
 
 
 def node_median_cvf(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node: weighted median of household co-viewing factors, once per household and item."""
-    return weighted_median(household_coviewing(spark, data_dir, nodes), ["node"], "cvf", "hh_weight")
+    return _labelled(lambda p: weighted_median(P.household_coviewing(p), ["node"], "cvf", "hh_weight"))(
+        spark, data_dir, nodes)
 
 
 def node_median_cvf_pooled(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node: weighted median of a household CVF pooled over content items."""
-    return weighted_median(P.pooled_coviewing(_persons(spark, data_dir, nodes)), ["node"], "cvf", "hh_weight")
+    return _labelled(lambda p: weighted_median(P.pooled_coviewing(p), ["node"], "cvf", "hh_weight"))(
+        spark, data_dir, nodes)
 
 
 def approx_node_median_vpvh(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node: a quick weighted median of VPVH within the half-weight bound."""
-    return approx_weighted_median(household_viewers(spark, data_dir, nodes), ["node"], "vpvh", "hh_weight")
+    return _labelled(lambda p: approx_weighted_median(_viewers(p), ["node"], "vpvh", "hh_weight"))(
+        spark, data_dir, nodes)
 
 
 def running_household_weight(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node and household: running and half-total weights behind the VPVH median, for audit."""
-    viewers = household_viewers(spark, data_dir, nodes).select("node", "hh_id", "vpvh", "hh_weight")
-    return running_weight(viewers, ["node"], "vpvh", "hh_id", "hh_weight")
+    return _labelled(lambda p: running_weight(_viewers(p).select("node", "hh_id", "vpvh", "hh_weight"),
+                                              ["node"], "vpvh", "hh_id", "hh_weight"))(spark, data_dir, nodes)
 
 
 def weighted_median_household_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +126,7 @@ def selection_entries(person_viewing: DataFrame, hierarchy: DataFrame, nodes: No
     """
     viewers, coviewing = [], []
     if PER_NODE in modes:
-        fanned = by_node(person_viewing, node_bridge(hierarchy, nodes))
+        fanned = by_node(person_viewing, keyed_bridge(hierarchy, node_keys(hierarchy, nodes), nodes))
         viewers.append(P.selection_viewers(fanned).withColumn("mode", F.lit(PER_NODE)))
         coviewing.append(P.household_coviewing(fanned).drop("node").withColumn("mode", F.lit(PER_NODE)))
     if DEDUPLICATED in modes:
@@ -168,7 +185,8 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
     """
     if total not in (None, PER_NODE, DEDUPLICATED):
         raise ValueError("total is None, 'per_node' or 'deduplicated'")
-    bridge = node_bridge(hierarchy, nodes)
+    keys = node_keys(hierarchy, nodes)
+    bridge = keyed_bridge(hierarchy, keys, nodes)
     viewing = by_node(tuning, bridge)
 
     def node_level() -> DataFrame:
@@ -183,7 +201,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
                  pool.submit(selection_level)]
         totals, medians, (vpvh, cvf) = (f.result() for f in parts)
     projection = H.project(totals, "late")
-    rows = P.apply_person_factors(projection, medians)
+    rows = with_labels(P.apply_person_factors(projection, medians), keys)
     if total is None:
         return rows
     factor = H.selection_factor(
@@ -232,12 +250,15 @@ def person_audience_total_deduplicated(spark: SparkSession, data_dir: str, nodes
 
 def nodes_without_person_data(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Selected nodes with tuning but no modelled person viewing, which the person reports drop."""
-    bridge = node_bridge(read_table(spark, data_dir, "hierarchy"), nodes)
+    hierarchy = read_table(spark, data_dir, "hierarchy")
+    keys = node_keys(hierarchy, nodes)
+    bridge = keyed_bridge(hierarchy, keys, nodes)
     viewing = by_node(read_table(spark, data_dir, "tuning"), bridge)
     with_persons = by_node(read_table(spark, data_dir, "person_viewing").select("content_id"), bridge)
-    return (viewing.groupBy("node").agg(F.count(F.lit(1)).alias("tuning_rows"),
-                                        F.count_distinct("hh_id").alias("reach"))
-            .join(with_persons.select("node").distinct(), "node", "left_anti"))
+    missing = (viewing.groupBy("node").agg(F.count(F.lit(1)).alias("tuning_rows"),
+                                           F.count_distinct("hh_id").alias("reach"))
+               .join(with_persons.select("node").distinct(), "node", "left_anti"))
+    return with_labels(missing, keys)
 
 
 # ---- the same reports in DuckDB SQL, every hierarchy label selected ---------------------------
