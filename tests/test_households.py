@@ -41,3 +41,13 @@ def test_approx_node_reach_within_bound(spark, sf001):
     approx = {r.node: r.reach_estimate for r in HP.approx_node_reach(spark, sf001).collect()}
     assert exact.keys() == approx.keys()
     assert all(abs(approx[n] - exact[n]) <= 0.05 * exact[n] for n in exact)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_node_reach_frequency(spark, sf001, odd_dir, which):
+    data_dir = sf001 if which == "sf" else odd_dir
+    freq = HP.node_reach_frequency(spark, data_dir)
+    assert_matches(freq, data_dir, HP.NODE_REACH_FREQUENCY_SQL)
+    reach = {r.node: r.reach for r in HP.node_raw_reach(spark, data_dir).collect()}
+    at_one = {r.node: r.reach_at_least for r in freq.where("frequency = 1").collect()}
+    assert at_one == reach
