@@ -63,27 +63,31 @@ def pooled_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> Dat
 COVIEWING_LEVEL, VIEWER_LEVEL = 1, 2
 
 
-def median_entries(persons: DataFrame) -> DataFrame:
+def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",),
+                   viewer_keys: Sequence[str] = ("node",)) -> DataFrame:
     """Both median inputs from one pass over the person rows.
 
-    A grouping-sets aggregate yields (node, household, item) rows and
-    (node, household, person) rows together; one more aggregation turns the
-    first into co-viewing entries (cvf, min weight) and rolls the second up
-    to viewer entries per household (vpvh, min of the persons' max weights).
-    ``_level`` tells them apart (COVIEWING_LEVEL, VIEWER_LEVEL); content_id is
-    NULL on viewer entries, cvf and vpvh on the other kind.
+    A grouping-sets aggregate yields (coviewing_keys, household, item) rows
+    and (viewer_keys, household, person) rows together; one more aggregation
+    turns the first into co-viewing entries (cvf, min weight) and rolls the
+    second up to viewer entries per household (vpvh, min of the persons' max
+    weights). ``_level`` tells them apart (COVIEWING_LEVEL, VIEWER_LEVEL);
+    columns a level does not group by are NULL on its rows. Per node both
+    kinds keep the node; over a whole selection viewers drop it.
     """
-    cols = ["node", "hh_id", "content_id", "person_id"]
-    first = persons.groupingSets([["node", "hh_id", "content_id"], ["node", "hh_id", "person_id"]], *cols).agg(
+    cols = list(dict.fromkeys([*coviewing_keys, *viewer_keys, "hh_id", "content_id", "person_id"]))
+    sets = [[*coviewing_keys, "hh_id", "content_id"], [*viewer_keys, "hh_id", "person_id"]]
+    cov_id = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in sets[0])
+    first = persons.groupingSets(sets, *cols).agg(
         F.sum(micro_units("model_minutes")).alias("_mm"),
         F.max("hh_minutes").alias("_hm"),
         F.min("hh_weight").alias("_w_min"),
         F.max("hh_weight").alias("_w_max"),
         F.sum(micro_units("log10_miss")).alias("_log"),
-        F.grouping_id().alias("_level"),
+        F.when(F.grouping_id() == cov_id, F.lit(COVIEWING_LEVEL)).otherwise(F.lit(VIEWER_LEVEL)).alias("_level"),
     )
     viewer = F.col("_level") == VIEWER_LEVEL
-    return first.groupBy("node", "hh_id", "content_id", "_level").agg(
+    return first.groupBy(*[c for c in cols if c != "person_id"], "_level").agg(
         ratio(from_micro(F.sum("_mm")), F.max("_hm")).alias("cvf"),
         F.sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log"))))).alias("vpvh"),
         F.min(F.when(viewer, F.col("_w_max")).otherwise(F.col("_w_min"))).alias("hh_weight"),

@@ -12,7 +12,8 @@ from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
 from panelreach.operators.selection import by_node, in_selection, keyed_bridge, node_keys, selected_content, with_labels
-from panelreach.operators.weighted import approx_weighted_median, materialize, running_weight, weighted_median
+from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
+from panelreach.session import materialize
 from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
 from panelreach.plans.duckdb_sql import weighted_median as wm_sql
 from panelreach.plans.households import _projection_sql
@@ -122,17 +123,22 @@ def selection_entries(person_viewing: DataFrame, hierarchy: DataFrame, nodes: No
     """Household viewers and co-viewing entries of the whole selection, per counting mode.
 
     per_node counts a person row once for every selected node containing its
-    content, as the node fan-out does; deduplicated counts it once.
+    content, as the node fan-out does; deduplicated counts it once. Each
+    mode's entries come from one pass over the person rows, written once.
     """
     viewers, coviewing = [], []
-    if PER_NODE in modes:
-        fanned = by_node(person_viewing, keyed_bridge(hierarchy, node_keys(hierarchy, nodes), nodes))
-        viewers.append(P.selection_viewers(fanned).withColumn("mode", F.lit(PER_NODE)))
-        coviewing.append(P.household_coviewing(fanned).drop("node").withColumn("mode", F.lit(PER_NODE)))
-    if DEDUPLICATED in modes:
-        once = in_selection(person_viewing, selected_content(hierarchy, nodes))
-        viewers.append(P.selection_viewers(once).withColumn("mode", F.lit(DEDUPLICATED)))
-        coviewing.append(P.household_coviewing(once, keys=()).withColumn("mode", F.lit(DEDUPLICATED)))
+    for mode in modes:
+        if mode == PER_NODE:
+            rows = by_node(person_viewing, keyed_bridge(hierarchy, node_keys(hierarchy, nodes), nodes))
+            entries = materialize(P.median_entries(rows, coviewing_keys=("node",), viewer_keys=()))
+        else:
+            rows = in_selection(person_viewing, selected_content(hierarchy, nodes))
+            entries = materialize(P.median_entries(rows, coviewing_keys=(), viewer_keys=()))
+        level = F.col("_level")
+        viewers.append(entries.where(level == P.VIEWER_LEVEL).select(
+            "hh_id", "vpvh", "hh_weight", F.lit(mode).alias("mode")))
+        coviewing.append(entries.where(level == P.COVIEWING_LEVEL).select(
+            "hh_id", "content_id", "cvf", "hh_weight", F.lit(mode).alias("mode")))
 
     def union(parts):
         out = parts[0]

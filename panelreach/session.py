@@ -11,7 +11,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,3 +35,18 @@ def run_id() -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder, for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/{run_id()}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate once as a table below the shared folder and read it back.
+
+    Used where a plan reads one intermediate twice (a median's pooled
+    values, a report's per-key metrics). Spark infers different filters for
+    the two uses, so it would otherwise rescan and re-aggregate the inputs
+    for each. The written table also cuts the lineage: a lost executor does
+    not send the job back to the raw scans.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
