@@ -9,6 +9,7 @@ from panelreach.functions.numeric import (
     micro_units,
     exact_weight,
     probability_from_log,
+    probability_sum,
     ratio,
     round_half_up,
     value_bucket,
@@ -25,6 +26,7 @@ __all__ = [
     "micro_units",
     "exact_weight",
     "probability_from_log",
+    "probability_sum",
     "ratio",
     "round_half_up",
     "value_bucket",

@@ -63,14 +63,24 @@ def zero_as_one(p: Column | str) -> Column:
 MICRO = 1e6
 
 
-def micro_units(x: Column | str) -> Column:
-    """A double as a whole number of millionths, rounded half-up (a bigint)."""
-    return F.floor(_col(x) * F.lit(MICRO) + F.lit(0.5))
+# Probabilities (at most 1 each, a handful per household) are summed at 1e-15, close to double
+# precision, with ample headroom in a long.
+FINE = 1e15
 
 
-def from_micro(x: Column | str) -> Column:
-    """A sum of micro-units back to a double."""
-    return _col(x) / F.lit(MICRO)
+def micro_units(x: Column | str, scale: float = MICRO) -> Column:
+    """A double as a whole number of 1/scale units, rounded half-up (a bigint); millionths by default."""
+    return F.floor(_col(x) * F.lit(scale) + F.lit(0.5))
+
+
+def from_micro(x: Column | str, scale: float = MICRO) -> Column:
+    """A sum of units back to a double."""
+    return _col(x) / F.lit(scale)
+
+
+def probability_sum(p: Column | str) -> Column:
+    """Order-independent sum of probabilities, in units of 1e-15."""
+    return from_micro(F.sum(micro_units(p, FINE)), FINE)
 
 
 def fixed_sum(x: Column | str) -> Column:

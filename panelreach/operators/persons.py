@@ -7,8 +7,9 @@ chance of exactly 0 counting as one whole viewer. Per household and content
 item, the co-viewing factor (CVF) is person minutes per household minute.
 Weighted medians of both over households (operators.weighted) turn
 projected households and minutes into persons and person minutes. Sums of
-measures are exact (functions.fixed_sum); VPVH, a sum of probabilities with
-any number of decimals, is a plain double sum.
+measures are exact (functions.fixed_sum), and VPVH adds probabilities in
+units of 1e-15 (functions.probability_sum), so no result depends on the order
+in which partitions were added.
 """
 
 from __future__ import annotations
@@ -18,7 +19,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, probability_from_log, ratio, whole, zero_as_one
+from panelreach.functions import (
+    dec4,
+    fixed_sum,
+    from_micro,
+    micro_units,
+    probability_from_log,
+    probability_sum,
+    ratio,
+    whole,
+    zero_as_one,
+)
 
 
 def person_probability(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
@@ -34,7 +45,7 @@ def person_probability(persons: DataFrame, keys: Sequence[str] = ("node",)) -> D
 def household_viewers(probabilities: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household): vpvh, persons, person and household minutes, their ratio, min weight."""
     g = probabilities.groupBy(*keys, "hh_id").agg(
-        F.sum(zero_as_one("p")).alias("vpvh"),
+        probability_sum(zero_as_one("p")).alias("vpvh"),
         F.count(F.lit(1)).alias("persons"),
         fixed_sum("model_minutes").alias("person_minutes"),
         F.max("hh_minutes").alias("hh_minutes"),
@@ -89,7 +100,7 @@ def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",)
     viewer = F.col("_level") == VIEWER_LEVEL
     return first.groupBy(*[c for c in cols if c != "person_id"], "_level").agg(
         ratio(from_micro(F.sum("_mm")), F.max("_hm")).alias("cvf"),
-        F.sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log"))))).alias("vpvh"),
+        probability_sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log"))))).alias("vpvh"),
         F.min(F.when(viewer, F.col("_w_max")).otherwise(F.col("_w_min"))).alias("hh_weight"),
     )
 
@@ -98,7 +109,7 @@ def selection_viewers(persons: DataFrame) -> DataFrame:
     """Per household over the given rows, without node: vpvh and min of the persons' max weights."""
     prob = persons.groupBy("hh_id", "person_id").agg(
         probability_from_log(fixed_sum("log10_miss")).alias("p"), F.max("hh_weight").alias("w"))
-    return prob.groupBy("hh_id").agg(F.sum(zero_as_one("p")).alias("vpvh"), F.min("w").alias("hh_weight"))
+    return prob.groupBy("hh_id").agg(probability_sum(zero_as_one("p")).alias("vpvh"), F.min("w").alias("hh_weight"))
 
 
 def apply_person_factors(households: DataFrame, factors: DataFrame, on: str | Sequence[str] = "node") -> DataFrame:

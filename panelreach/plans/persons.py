@@ -273,7 +273,7 @@ _PROB = f"""prob AS (SELECT node, hh_id, person_id, 1 - pow(10, {sum_ex('log10_m
                         {sum_ex('model_minutes')} AS model_minutes,
                         max(hh_minutes) AS hh_minutes, max(hh_weight) AS hh_weight
                  FROM pv GROUP BY node, hh_id, person_id)"""
-_HV = f"""hv AS (SELECT node, hh_id, sum(CASE WHEN p = 0 THEN 1 ELSE p END) AS vpvh, count(*) AS persons,
+_HV = f"""hv AS (SELECT node, hh_id, (sum(CAST(floor((CASE WHEN p = 0 THEN 1 ELSE p END) * 1e15 + 0.5) AS BIGINT)) / 1e15) AS vpvh, count(*) AS persons,
                       {sum_ex('model_minutes')} AS person_minutes, max(hh_minutes) AS hh_minutes,
                       {sum_ex('model_minutes')} / NULLIF(max(hh_minutes), 0) AS minutes_ratio,
                       min(hh_weight) AS hh_weight
@@ -287,7 +287,7 @@ _SEL_HV = f"""sel_pv AS (SELECT 'per_node' AS mode, * FROM pv
                     WHERE content_id IN (SELECT content_id FROM hierarchy)),
   sel_prob AS (SELECT mode, hh_id, person_id, 1 - pow(10, {sum_ex('log10_miss')}) AS p, max(hh_weight) AS w
                FROM sel_pv GROUP BY mode, hh_id, person_id),
-  sel_hv AS (SELECT mode, hh_id, sum(CASE WHEN p = 0 THEN 1 ELSE p END) AS vpvh, min(w) AS hh_weight
+  sel_hv AS (SELECT mode, hh_id, (sum(CAST(floor((CASE WHEN p = 0 THEN 1 ELSE p END) * 1e15 + 0.5) AS BIGINT)) / 1e15) AS vpvh, min(w) AS hh_weight
              FROM sel_prob GROUP BY mode, hh_id)"""
 _SEL_COV = f"""sel_cov AS (SELECT 'per_node' AS mode, cvf, hh_weight FROM cov
                      UNION ALL
