@@ -100,11 +100,6 @@ def node_weighting(slices: DataFrame) -> DataFrame:
     return g.select("node", "num", "sum_hhs", "proj_secs", *_wafs("num", "sum_hhs"))
 
 
-def node_reach(hh_slices: DataFrame) -> DataFrame:
-    """Distinct sample households per node across all its slices."""
-    return hh_slices.where(F.col("_level") != 0).groupBy("node").agg(F.count(F.lit(1)).alias("reach"))
-
-
 def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """One row per node: reach, both WAFs, projected and row-weighted seconds.
 

@@ -21,7 +21,6 @@ from panelreach.sources.tables import read_table
 
 Nodes = Sequence[str] | None
 PER_NODE, DEDUPLICATED = "per_node", "deduplicated"
-REPORT_COLUMNS = ["node", "proj_minutes", "proj_households", "cvf", "vpvh", "person_minutes", "person_reach"]
 
 
 def _persons(spark: SparkSession, data_dir: str, nodes: Nodes) -> tuple[DataFrame, DataFrame]:

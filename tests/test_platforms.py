@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelreach.operators import platforms as X
 from panelreach.plans import cross_platform as CP
