@@ -59,3 +59,9 @@ def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         return spark.read.options(**CSV_TEXT_OPTIONS).csv(run)
     return spark.read.format(fmt).load(run)
+
+
+def remove_own_run(spark: SparkSession, path: str) -> None:
+    """Delete one run folder that the calling job wrote itself earlier in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
