@@ -1,4 +1,5 @@
-"""Small hand-worked cases: the rounding orders, the strict median rule and zero-probability viewers."""
+"""Small hand-worked cases on rows made up for the test: the rounding orders, the strict median rule and
+zero-probability viewers."""
 
 import datetime as dt
 from decimal import Decimal
