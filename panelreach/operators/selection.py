@@ -73,27 +73,29 @@ def node_keys(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataF
 
     Heavy aggregations, sorts and shuffles carry the 8-byte key instead of
     the label, which can be dozens of characters. The key is a 64-bit hash of
-    the label; one small job checks that no two selected labels share a key,
-    and only then, in the astronomically rare case, labels are numbered in
-    sort order instead (a window over the label list, which the catalogue
-    bounds).
+    the label; one small job checks that no two selected labels share a key
+    (in the astronomically rare case they do, labels are numbered in sort
+    order instead: a window over the label list, which the catalogue bounds)
+    and counts the labels, so the table comes back marked for broadcast when
+    it is within the bound.
     """
     labels = select_nodes(hierarchy, nodes).select("node").distinct()
     hashed = labels.withColumn("node_key", F.xxhash64("node"))
     counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("node_key").alias("k")).first()
-    if counts.n == counts.k:
-        return hashed
-    return labels.withColumn("node_key", F.dense_rank().over(Window.orderBy("node")).cast("bigint"))
+    keys = hashed if counts.n == counts.k else labels.withColumn(
+        "node_key", F.dense_rank().over(Window.orderBy("node")).cast("bigint"))
+    # The same job counted the labels, so the broadcast decision needs no further job.
+    return F.broadcast(keys) if counts.n <= BROADCAST_MAX_ROWS else keys
 
 
 def keyed_bridge(hierarchy: DataFrame, keys: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
     """(content_id, node) pairs of the selection with ``node`` holding the label's key."""
-    return (node_bridge(hierarchy, nodes).join(bounded_broadcast(keys), "node")
+    return (node_bridge(hierarchy, nodes).join(keys, "node")
             .select("content_id", F.col("node_key").alias("node")))
 
 
 def with_labels(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Swap node keys back for labels, keeping the column order; a small lookup join."""
-    lookup = bounded_broadcast(keys.select(F.col("node_key").alias("node"), F.col("node").alias("_label")))
+    """Swap node keys back for labels, keeping the column order; a small lookup join (keys from node_keys)."""
+    lookup = keys.select(F.col("node_key").alias("node"), F.col("node").alias("_label"))
     return df.join(lookup, "node").select(
         *[F.col("_label").alias("node") if c == "node" else F.col(c) for c in df.columns])
