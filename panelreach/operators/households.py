@@ -9,9 +9,11 @@ because averages of four-decimal factors often fall exactly half-way between
 two four-decimal results, where summation order must not decide the rounding.
 
 Reach is a distinct count and never adds up across slices or nodes, so every
-level computes its own exact count. The per-(node, slice, household) partial
-aggregate is the one shared step: slice statistics and node reach both read
-it, and Spark reuses its shuffle.
+level computes its own exact count. One grouping-sets aggregate makes the
+per-(node, slice, household) partials together with per-(node, household)
+(and optionally per-household) rows, and one more aggregation turns them into
+slice statistics and reach at once: the viewing rows are scanned, joined and
+shuffled a single time, with no branch for the optimizer to split.
 """
 
 from __future__ import annotations
