@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,7 +44,8 @@ def _labelled(build):
 def _both(build_a, build_b):
     """Build two DataFrames at once; each may write an intermediate, and Spark runs those jobs side by side."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        a, b = pool.submit(build_a), pool.submit(build_b)
+        a = pool.submit(contextvars.copy_context().run, build_a)
+        b = pool.submit(contextvars.copy_context().run, build_b)
         return a.result(), b.result()
 
 
@@ -202,8 +204,9 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         return selection_medians(person_viewing, hierarchy, nodes, modes=(total,)) if total else (None, None)
 
     with ThreadPoolExecutor(max_workers=3) as pool:
-        parts = [pool.submit(node_level), pool.submit(node_medians, by_node(person_viewing, bridge)),
-                 pool.submit(selection_level)]
+        parts = [pool.submit(contextvars.copy_context().run, node_level),
+                 pool.submit(contextvars.copy_context().run, node_medians, by_node(person_viewing, bridge)),
+                 pool.submit(contextvars.copy_context().run, selection_level)]
         totals, medians, (vpvh, cvf) = (f.result() for f in parts)
     projection = H.project(totals, "late")
     rows = with_labels(P.apply_person_factors(projection, medians), keys)

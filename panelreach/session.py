@@ -7,6 +7,8 @@ test) is a fresh temporary folder created and registered.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import time
 import uuid
@@ -56,4 +58,32 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, "intermediate")
     df.write.parquet(path)
+    made = _made_here.get()
+    if made is not None:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+_made_here: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("intermediates", default=None)
+
+
+@contextlib.contextmanager
+def intermediates(spark: SparkSession):
+    """Remove, on leaving, the intermediate tables materialized inside the block.
+
+    For jobs that deliver their results: once the deliveries are written, the
+    intermediates they were computed from are no longer read. Only folders
+    made by materialize in this block are removed. Worker threads started
+    inside the block inherit it when given a copy of the context.
+    """
+    made: list[str] = []
+    token = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            jpath = jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(conf).delete(jpath, True)

@@ -99,3 +99,15 @@ def test_merge_prefers_the_new_delivery(spark):
     delivery = spark.createDataFrame([(1, "new"), (3, "add")], "k int, v string")
     assert sorted(map(tuple, merge_latest(current, delivery, ["k"]).collect())) == [
         (1, "new"), (2, "keep"), (3, "add")]
+
+
+def test_delivering_jobs_remove_their_intermediates(spark, sf0001, tmp_path):
+    import os
+
+    from panelreach.session import shared_dir
+
+    scratch = shared_dir(spark) + "/intermediate"
+    before = set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    L.person_and_ratings_daily_run(spark, sf0001, out_root=str(tmp_path)).collect()
+    after = set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    assert after <= before
