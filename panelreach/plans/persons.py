@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
+from panelreach.operators.reports import append_total, project_labelled
 from panelreach.operators.selection import by_node, in_selection, keyed_bridge, node_keys, selected_content, with_labels
 from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
 from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
@@ -226,9 +227,9 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
             F.count_distinct("hh_id").alias("reach"),
             F.count(F.lit(1)).alias("_rows"),
         ).where(F.col("_rows") > 0)
-    p1 = households.crossJoin(factor).select(
-        F.lit("P1").alias("node"), "proj_minutes", dec4(F.col("reach") * F.col("factor")).alias("proj_households"))
-    return rows.unionByName(P.apply_person_factors(p1, medians, on=None))
+    p1 = project_labelled(households.crossJoin(factor), "P1", {
+        "proj_minutes": "proj_minutes", "proj_households": dec4(F.col("reach") * F.col("factor"))})
+    return append_total(rows, P.apply_person_factors(p1, medians, on=None))
 
 
 def _inputs(spark: SparkSession, data_dir: str):
