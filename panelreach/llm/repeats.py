@@ -93,7 +93,7 @@ def _windows_at_blocks(window: int, size: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch.filter(batch.column("places").is_valid())):
                 hashes, first = hash_words(*text_bytes(part.column("text")))
                 lists = part.column("places")
                 blocks = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
@@ -175,7 +175,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # Both joins deal the texts out in the same way, so Spark shuffles them once.
     anchors = places(known.mapInArrow(_blocks_and_probes(size, buckets), _PACKED), _recurring_blocks)
-    near = docs.join(anchors.hint("shuffle_hash"), "doc_id", "left").where("places is not null")
+    near = docs.join(anchors.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "places")
     repeats = places(near.mapInArrow(_windows_at_blocks(window, size, buckets), _PACKED), _later_windows)
     return docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         _without_windows(window), "doc_id long, n_words long, n_removed long, kept_text string"
