@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 PIECE = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,23 +47,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds.astype(np.int64) - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; a text's end also ends its last word."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; a text's end also ends its last word. marks: ASCII punctuation parts words too."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    letter = ~_SPACE[data]
+    letter = ~(_MARKS if marks else _SPACE)[data]
     edge = np.ones(len(data) + 1, bool)
     np.not_equal(letter[1:], letter[:-1], out=edge[1:-1])
     edge[bounds] = True
     return np.flatnonzero(edge[:-1] & letter), np.flatnonzero(edge[1:] & letter) + 1
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and the number of the first word of each text (one more at the end).
 
-    lower: A to Z count as a to z.
+    lower: A to Z count as a to z. marks: ASCII punctuation parts words, as spaces do.
     """
-    starts, ends = word_spans(data, bounds)
+    starts, ends = word_spans(data, bounds, marks)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
