@@ -67,46 +67,58 @@ class PieceCoder:
         self.longest = max(map(len, self.numbers), default=1)
         self.by_word = not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.numbers)
         self.words: dict[str, tuple[int, ...]] = {}
-        self.follow: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """The pieces that merging the best neighbours again and again leaves."""
-        parts, scores = list(text), self.scores
+        self.ranks = {piece: -score for piece, score in self.scores.items() if len(piece) > 1}
+        self.last: dict[str, tuple[float, str, str]] = {}
+        if self.merges:
+            self.last = {piece: merge for piece in self.scores if (merge := self.last_merge(piece))}
+
+    def last_merge(self, piece: str) -> tuple[float, str, str] | None:
+        """When merging neighbours, best first, gives this piece, and from which two; None if it never does."""
+        parts, ranks = list(piece), self.ranks
+        rank, left, right = -1.0, piece, piece
         while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: (scores.get(parts[k] + parts[k + 1], -np.inf), -k))
-            if parts[best] + parts[best + 1] not in scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+            rank, best = min((ranks.get(parts[k] + parts[k + 1], np.inf), k) for k in range(len(parts) - 1))
+            if rank == np.inf:
+                return None
+            left, right = parts[best : best + 2]
+            parts[best : best + 2] = [left + right]
+        return rank, left, right
 
     def may_follow(self, left: str, right: str) -> bool:
-        key = left, right
-        known = self.follow.get(key)
-        if known is None:
-            if len(self.follow) >= REMEMBERED:
-                self.follow.clear()
-            known = self.follow[key] = self.merged(left + right) == [left, right]
-        return known
+        """Whether merging leaves the border between two pieces alone, seen backwards from the last merge."""
+        ranks, merges, limit = self.ranks, self.last, np.inf
+        while True:
+            if ranks.get(left + right, np.inf) < limit:
+                return False
+            (a, _, inner), (b, outer, _) = merges[left], merges[right]
+            if a < 0 and b < 0:
+                return True
+            # Of equal merges the one on the left comes first.
+            if a > b:
+                limit, left = a, inner
+            else:
+                limit, right = b + 0.5, outer
 
     def shortest_path(self, text: str) -> list[int]:
         """Numbers of the pieces along the cheapest way through the lattice of this text."""
-        scores, merges = self.scores, self.merges
+        scores, last = self.scores, self.last
         cost, arrived = [0.0] + [np.inf] * len(text), [""] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = text[start:end]
-                score = scores.get(piece)
-                if score is None or cost[start] == np.inf:
+                if piece not in scores:
                     continue
                 before = arrived[start]
-                if not merges:
-                    score = cost[start] - score
-                elif before in scores and not self.may_follow(before, piece) or not before and len(piece) > 1 and self.merged(piece) != [piece]:
-                    continue
+                if not last:
+                    price = cost[start] - scores[piece]
+                elif piece in last and (before not in last or self.may_follow(before, piece)):
+                    price = cost[start]
                 else:
-                    score = cost[start]
-                if score < cost[end]:
-                    cost[end], arrived[end] = score, piece
+                    continue
+                if price < cost[end]:
+                    cost[end], arrived[end] = price, piece
+                    if last:
+                        break  # no other piece can end here
             if cost[end] == np.inf and text[end - 1] not in scores:
                 # A character without a piece: far dearer than any piece, as its bytes or as unknown.
                 cost[end], arrived[end] = cost[end - 1] + 1e6, text[end - 1]
