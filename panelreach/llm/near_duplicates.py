@@ -8,9 +8,9 @@
 4. The pairs left are confirmed on their full sets.
 
 A pair at similarity 0.75 shares no band with a chance of 5 in a million. Large groups of near copies
-are never written out as pairs: candidates first meet only the smallest id of their band. Where a band
-then still joins several groups, its members are compared with each other inside tasks, in blocks, and
-only pairs of different groups that survive step 3 leave the task.
+are never written out as pairs: candidates first meet only the smallest id of their band, and then, where
+that leaves several groups, one random member. Where a band still joins several groups after that, its members are compared with each other inside tasks, in blocks, and
+only pairs of different groups that survive step 3, here with 640 minima, leave the task.
 
 Cases: a text with fewer than five words has its whole sequence as one shingle. Null texts and texts
 without words have no shingles and no links. Rows with a null id have no component and stay. Rows that
@@ -19,6 +19,7 @@ repeat an id count as one document with all their sets.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,11 @@ WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
 MISS = 1e-4
-BATCH = 16
+#: Minima compared after each batch; those after the signature's 128 are only made where large groups need them.
+STEPS = (*range(16, BANDS * ROWS + 1, 16), *range(192, 641, 64))
 BLOCK = 1000
 
-_RANDOM = np.random.default_rng(7).integers(0, 2**32, (2, BANDS * ROWS), np.uint32)
+_RANDOM = np.random.default_rng(7).integers(0, 2**32, (2, STEPS[-1]), np.uint32)
 _FACTOR, _FLIP = _RANDOM[0] | np.uint32(1), _RANDOM[1]
 
 
@@ -57,16 +59,16 @@ def shingle_sets(column: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.n
     return np.concatenate([hashes[:0], *sets]), np.concatenate(([0], np.cumsum([len(x) for x in sets], dtype=np.int64)))
 
 
-def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The lower 16 bits of 128 minima for each set; no set is empty."""
+def signatures(values: np.ndarray, starts: np.ndarray, minima: range = range(BANDS * ROWS)) -> np.ndarray:
+    """The lower 16 bits of the minima with these numbers, for each set; no set is empty."""
     short = values.astype(np.uint32)
-    out = np.empty((len(starts) - 1, BANDS * ROWS), np.uint16)
+    out = np.empty((len(starts) - 1, len(minima)), np.uint16)
     step = PIECE // 16
     cuts = [0, *(np.flatnonzero(np.diff(starts[1:] // step)) + 1), len(starts) - 1]
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         piece, begin = short[starts[low] : starts[high]], starts[low:high] - starts[low]
-        for k in range(BANDS * ROWS):
-            out[low:high, k] = np.minimum.reduceat((piece ^ _FLIP[k]) * _FACTOR[k], begin)
+        for column, k in enumerate(minima):
+            out[low:high, column] = np.minimum.reduceat((piece ^ _FLIP[k]) * _FACTOR[k], begin)
     return out
 
 
@@ -88,22 +90,20 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def least_matches(threshold: float, miss: float = MISS, batch: int = BATCH, total: int = BANDS * ROWS) -> list[int]:
+def least_matches(threshold: float, miss: float = MISS, steps: tuple[int, ...] = STEPS) -> list[int]:
     """After each batch of minima, the fewest matches with which a pair may still reach the threshold.
 
     The similarity has a uniform prior, so after m matches in n it follows a beta distribution; a pair goes
     once the part of it above the threshold is under `miss`.
     """
-    grid = (np.arange(20_000) + 0.5) / 20_000
-    bounds = []
-    for n in range(batch, total + 1, batch):
-        for m in range(n + 1):
-            log = m * np.log(grid) + (n - m) * np.log1p(-grid)
-            density = np.exp(log - log.max())
-            if density[grid >= threshold].sum() >= miss * density.sum():
-                bounds.append(m)
-                break
-    return bounds
+    grid = (np.arange(5000) + 0.5) / 5000
+
+    def possible(m: int, n: int) -> bool:
+        log = m * np.log(grid) + (n - m) * np.log1p(-grid)
+        density = np.exp(log - log.max())
+        return density[grid >= threshold].sum() >= miss * density.sum()
+
+    return [bisect_left(range(n), True, key=lambda m, n=n: possible(m, n)) for n in steps]
 
 
 _LEAST = least_matches(PERCENT / 100)
@@ -111,14 +111,25 @@ _LEAST = least_matches(PERCENT / 100)
 
 def may_be_similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Which of the paired signatures survive all batches; a pair that is out is not compared further."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for k, least in enumerate(_LEAST):
-        part = slice(k * BATCH, (k + 1) * BATCH)
-        matches[alive] += (a[alive, part] == b[alive, part]).sum(1)
-        alive = alive[matches[alive] >= least]
+    alive, matches, low = np.arange(len(a)), np.zeros(len(a), np.int64), 0
+    for high, least in zip(STEPS, _LEAST, strict=True):
+        if high > a.shape[1]:
+            break
+        matches[alive] += (a[alive, low:high] == b[alive, low:high]).sum(1)
+        alive, low = alive[matches[alive] >= least], high
     return alive
 
 
+def _more_minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("shingles")]
+        full = np.array([len(x) > 0 for x in sets], bool)
+        if full.any():
+            starts = np.concatenate(([0], np.cumsum([len(x) for x in sets if len(x)])))
+            rows = signatures(np.concatenate(sets), starts, range(BANDS * ROWS, STEPS[-1]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").filter(pa.array(full)), pa.array([x.tobytes() for x in rows], pa.binary())], ["node", "more"])
+
+
 def _minima(batch: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     column = batch.column(name)
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -169,6 +180,7 @@ def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         node, group, part = (table.column(n).to_numpy()[:whole] for n in ("node", "component", "part"))
         minima = _minima(table, "bands")[:whole]
         longs = minima.view(np.int64)
+        more = np.frombuffer(b"".join(table.column("more").to_pylist()), np.uint16).reshape(table.num_rows, -1)
         for shift in range(1, whole):
             low = np.flatnonzero(run[shift:] == run[:-shift])
             if not len(low):
@@ -176,8 +188,9 @@ def _across_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             high = low + shift
             ok = (group[low] != group[high]) & ((i[low] == j[low]) | (part[low] != part[high]))
             low, high = low[ok], high[ok]
-            alive = may_be_similar(minima[low], minima[high])
-            low, high = low[alive], high[alive]
+            for known in (minima,), (minima, more):
+                alive = may_be_similar(*(np.hstack([x[side] for x in known]) for side in (low, high)))
+                low, high = low[alive], high[alive]
             first = (longs[low] == longs[high]).argmax(1)
             mine = longs[low, first] == band[low]
             yield pa.RecordBatch.from_arrays([pa.array(node[low[mine]]), pa.array(node[high[mine]])], ["a", "b"])
@@ -212,20 +225,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         full = pairs.join(shingles.toDF("b", "set_b"), "b").join(shingles.toDF("a", "set_a"), "a")
         return materialize(full.mapInArrow(_confirm, "a long, b long"))
 
-    stars = met.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    stars = stars.join(heads.toDF("b", "bands_b"), "b").join(heads.toDF("a", "bands_a"), "a")
-    links = confirmed(stars.mapInArrow(_survivors, "a long, b long"))
-
-    # Bands that still join several groups: all their members meet, in blocks of bounded size.
-    grouped = met.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y and band is not null").select("band")
+    def surviving(pairs: DataFrame) -> DataFrame:
+        signed_pairs = pairs.distinct().join(heads.toDF("b", "bands_b"), "b").join(heads.toDF("a", "bands_a"), "a")
+        return signed_pairs.mapInArrow(_survivors, "a long, b long")
+
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of shared bands with the groups that links make, and the bands that still join several."""
+        rows = materialize(met.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+        several = F.min("component") < F.max("component")
+        chance = F.xxhash64("node", "band")
+        return rows, rows.groupBy("band").agg(several.alias("several"), F.min(F.struct(chance, "node", "component")).alias("one")).where("several")
+
+    links = confirmed(surviving(met.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b"))))
+    # What the smallest id of a band doesn't join may be joined by another member, a random one for each band.
+    rows, open_bands = grouped(links)
+    apart = rows.join(open_bands, "band").where("component <> one.component").select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
+    links = links.unionByName(confirmed(surviving(apart)))
+
+    # Bands that join several groups even so: all their members meet, in blocks of bounded size.
+    rows, open_bands = grouped(links)
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
     blocks = (
-        grouped.where("size > 2").join(open_bands, "band", "left_semi")
+        rows.where("size > 2").join(open_bands, "band", "left_semi")
         .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "component")
-        .join(heads, "node")
+        .join(heads.join(shingles.mapInArrow(_more_minima, "node long, more binary"), "node"), "node")
         .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     )
     more = confirmed(blocks.mapInArrow(_across_groups, "a long, b long"))

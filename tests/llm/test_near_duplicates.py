@@ -50,4 +50,4 @@ def test_nothing_to_link(spark, rows):
 
 def test_pairs_far_below_the_threshold_go_after_one_batch():
     bounds = least_matches(0.75)
-    assert 4 < bounds[0] < 10 and bounds[-1] < 0.75 * 128 and bounds == sorted(bounds)
+    assert 4 < bounds[0] < 10 and bounds[-1] < 0.75 * 640 and bounds == sorted(bounds)
