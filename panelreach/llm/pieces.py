@@ -32,7 +32,7 @@ from panelreach.sources.tables import table_path
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
@@ -99,36 +99,52 @@ class PieceCoder:
             else:
                 limit, right = b + 0.5, outer
 
-    def shortest_path(self, text: str) -> list[int]:
-        """Numbers of the pieces along the cheapest way through the lattice of this text."""
-        scores, last = self.scores, self.last
+    def only_path(self, text: str) -> list[str]:
+        """The one way through a byte-pair lattice: longest pieces first, and back where none may follow."""
+        scores, last, may_follow, size = self.scores, self.last, self.may_follow, len(text)
+        path, at, reach, before, closed = [], 0, self.longest, None, set()
+        while at < size:
+            for end in range(min(size, at + reach), at, -1):
+                piece = text[at:end]
+                if piece in last and end not in closed and (before is None or may_follow(before, piece)):
+                    break
+            else:
+                if text[at] in scores:
+                    closed.add(at)
+                    piece = path.pop()
+                    at, reach = at - len(piece), len(piece) - 1
+                    before = path[-1] if path and path[-1] in last else None
+                    continue
+                piece, end = text[at], at + 1  # no piece has this character
+            path.append(piece)
+            before, at, reach = piece if piece in last else None, end, self.longest
+        return path
+
+    def cheapest_path(self, text: str) -> list[str]:
+        """The way through a unigram lattice with the highest total score."""
+        scores = self.scores
         cost, arrived = [0.0] + [np.inf] * len(text), [""] * (len(text) + 1)
         for end in range(1, len(text) + 1):
             for start in range(max(0, end - self.longest), end):
-                piece = text[start:end]
-                if piece not in scores:
-                    continue
-                before = arrived[start]
-                if not last:
-                    price = cost[start] - scores[piece]
-                elif piece in last and (before not in last or self.may_follow(before, piece)):
-                    price = cost[start]
-                else:
-                    continue
-                if price < cost[end]:
-                    cost[end], arrived[end] = price, piece
-                    if last:
-                        break  # no other piece can end here
-            if cost[end] == np.inf and text[end - 1] not in scores:
-                # A character without a piece: far dearer than any piece, as its bytes or as unknown.
+                score = scores.get(text[start:end])
+                if score is not None and cost[start] - score < cost[end]:
+                    cost[end], arrived[end] = cost[start] - score, text[start:end]
+            if not arrived[end]:
+                # A character without a piece is far dearer than any piece.
                 cost[end], arrived[end] = cost[end - 1] + 1e6, text[end - 1]
         path, end = [], len(text)
         while end:
-            piece = arrived[end]
+            path.append(arrived[end])
+            end -= len(arrived[end])
+        return path[::-1]
+
+    def shortest_path(self, text: str) -> list[int]:
+        """Numbers of the pieces along the shortest path; a character without a piece is its bytes, or unknown."""
+        out: list[int] = []
+        for piece in self.only_path(text) if self.merges else self.cheapest_path(text):
             number = self.numbers.get(piece)
-            path.append([number] if number is not None else [self.bytes[b] for b in piece.encode()] if self.falls_back else [self.unknown])
-            end -= len(piece)
-        return [n for step in reversed(path) for n in step]
+            out += [number] if number is not None else [self.bytes[b] for b in piece.encode()] if self.falls_back else [self.unknown]
+        return out
 
     def encode(self, text: str) -> list[int]:
         if not text:
