@@ -1,11 +1,14 @@
 """Column expressions shared by the operators. All run inside the JVM."""
 
 from panelreach.functions.numeric import (
+    LOG_UNITS,
     NATIONAL_UNIVERSE,
     VALUE_BUCKET_OF_NULL,
     dec4,
     fixed_sum,
     from_micro,
+    household_sum,
+    log_sum,
     micro_units,
     exact_weight,
     probability_from_log,
@@ -14,15 +17,19 @@ from panelreach.functions.numeric import (
     round_half_up,
     value_bucket,
     whole,
+    wide_sum,
     zero_as_one,
 )
 
 __all__ = [
+    "LOG_UNITS",
     "NATIONAL_UNIVERSE",
     "VALUE_BUCKET_OF_NULL",
     "dec4",
     "fixed_sum",
     "from_micro",
+    "household_sum",
+    "log_sum",
     "micro_units",
     "exact_weight",
     "probability_from_log",
@@ -31,5 +38,6 @@ __all__ = [
     "round_half_up",
     "value_bucket",
     "whole",
+    "wide_sum",
     "zero_as_one",
 ]

@@ -83,6 +83,29 @@ def probability_sum(p: Column | str) -> Column:
     return from_micro(F.sum(micro_units(p, FINE)), FINE)
 
 
+# Log chances of missing an item are summed at 1e-12, so that small ones don't vanish.
+LOG_UNITS = 1e12
+
+
+def log_sum(x: Column | str) -> Column:
+    """Order-independent sum of log chances; exactly 0 only when they add up to 0."""
+    return from_micro(F.sum(micro_units(x, LOG_UNITS)), LOG_UNITS)
+
+
+def wide_sum(units: Column | str) -> Column:
+    """Sum of whole units without the limit of a long, as a decimal.
+
+    Partial sums per household fit in a long and add up fastest there; a node, a selection or a report key
+    has no such bound.
+    """
+    return F.sum(_col(units).cast("decimal(20,0)"))
+
+
+def household_sum(x: Column | str) -> Column:
+    """fixed_sum for groups that hold one household, or amounts below 9e12."""
+    return from_micro(F.sum(micro_units(x)))
+
+
 def fixed_sum(x: Column | str) -> Column:
     """Order-independent sum of a double column, as a double.
 
@@ -91,7 +114,7 @@ def fixed_sum(x: Column | str) -> Column:
     round either way. Summing whole micro-units and converting once keeps
     every result reproducible across partitionings and engines.
     """
-    return from_micro(F.sum(micro_units(x)))
+    return from_micro(wide_sum(micro_units(x)))
 
 
 def exact_weight(w: Column | str) -> Column:

@@ -1,38 +1,17 @@
-"""Approximate reach for quick estimates over very many groups.
-
-A HyperLogLog++ sketch per group counts distinct households in one pass
-without shuffling household ids. Its error is relative only for large
-counts: at a few dozen households one register collision is already several
-percent. Groups the sketch puts below a threshold are therefore counted
-exactly in a second pass over just their rows, which is cheap because those
-groups are small by construction.
-"""
+"""Approximate reach for quick estimates over very many groups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketch estimates below this are replaced by exact counts.
-EXACT_BELOW = 5000
+#: A sketch of 2**14 cells is off by about 0.8 %, and exact for small groups.
+CELLS_LOG2 = 14
 
 
-def approx_reach(rows: DataFrame, keys: Sequence[str], relative_error: float = 0.01,
-                 exact_below: int = EXACT_BELOW, extra: Sequence = ()) -> DataFrame:
-    """Per group: reach_estimate (double) within the sketch's error, exact for small groups."""
-    keys = list(keys)
-    sketch = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("hh_id", relative_error).alias("_estimate"), *extra)
-    small = sketch.where(F.col("_estimate") < exact_below).select(*keys)
-    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(small[k]) for k in keys])
-    exact = (rows.join(small, cond, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("hh_id").alias("_exact")))
-    joined = sketch.join(exact, reduce(lambda a, b: a & b, [sketch[k].eqNullSafe(exact[k]) for k in keys]), "left")
-    return joined.select(
-        *[sketch[k] for k in keys],
-        F.coalesce(exact["_exact"], sketch["_estimate"]).cast("double").alias("reach_estimate"),
-        *[sketch[c] for c in sketch.columns if c not in keys and c != "_estimate"],
-    )
+def approx_reach(rows: DataFrame, keys: Sequence[str], cells_log2: int = CELLS_LOG2, extra: Sequence = ()) -> DataFrame:
+    """Per group: reach_estimate (double), from one scan that shuffles a sketch per group and no household ids."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("hh_id", cells_log2))
+    return rows.groupBy(*keys).agg(F.coalesce(sketch, F.lit(0)).cast("double").alias("reach_estimate"), *extra)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, ratio, whole
+from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, ratio, whole, wide_sum
 from panelreach.operators.selection import bounded_broadcast
 
 # Slice grains: quarter hour, content item per broadcast day, content item per quarter hour.
@@ -61,10 +61,10 @@ def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     g = hh_slices.groupBy("node", *grain, "_level").agg(
         F.sum("secs").alias("secs"),
         F.count(F.lit(1)).alias("hhs"),
-        ratio(from_micro(F.sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
-        ratio(from_micro(F.sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
+        ratio(from_micro(wide_sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
+        ratio(from_micro(wide_sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
         F.min("min_network_id").alias("min_network_id"),
-        F.sum("row_secs").alias("row_secs"),
+        wide_sum("row_secs").alias("row_secs"),
     )
     return g.select(
         "node", *grain, "_level", "secs", "hhs", "rf", "vf", "row_secs",
@@ -95,7 +95,7 @@ def _wafs(num: str, sum_hhs: str) -> list:
 def node_weighting(slices: DataFrame) -> DataFrame:
     """Per node from slice rows: num = sum(hhs x rf), sum_hhs, summed projected seconds and both WAFs."""
     g = slices.groupBy("node").agg(
-        F.sum(micro_units("proj_hhs")).alias("num"),
+        wide_sum(micro_units("proj_hhs")).alias("num"),
         F.sum("hhs").alias("sum_hhs"),
         fixed_sum("proj_secs").alias("proj_secs"),
     )
@@ -112,7 +112,7 @@ def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """
     on_slice = F.col("_level") == 0
     g = _levels(hh_slices, grain).groupBy("node").agg(
-        F.sum(F.when(on_slice, micro_units("proj_hhs"))).alias("num"),
+        wide_sum(F.when(on_slice, micro_units("proj_hhs"))).alias("num"),
         F.sum(F.when(on_slice, F.col("hhs"))).alias("sum_hhs"),
         fixed_sum(F.when(on_slice, F.col("proj_secs"))).alias("proj_secs"),
         F.max(F.when(~on_slice, F.col("hhs"))).alias("reach"),

@@ -1,26 +1,18 @@
-"""Keyed upserts: each key keeps the row of its latest delivery."""
+"""Keyed merges: each key keeps the rows of its latest delivery."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def merge_latest(current: DataFrame | None, delivery: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert a delivery into a keyed table: delivered rows replace the table's rows of the same key.
+def merge_latest(deliveries: DataFrame, keys: Sequence[str], delivery: str = "delivery_id") -> DataFrame:
+    """The distinct rows of each key's latest delivery; a delivery replaces a key as a whole.
 
-    Within one delivery, rows restating the same key are resolved
-    deterministically: the greatest row in column order wins. The choice is
-    an aggregation (max of a struct led by the delivery number), so it is
-    combined in every partition before the shuffle and a key holding many
-    rows never gathers them in one task.
+    Merging deliveries one by one, together or again gives the same table. The key is short (one household's
+    quarter hour), so a key's rows fit in one task, and the same partitioning serves the removal of repeats.
     """
-    keys = list(keys)
-    values = [c for c in delivery.columns if c not in keys]
-    tagged = delivery.withColumn("_delivery", F.lit(1))
-    if current is not None:
-        tagged = current.select(*delivery.columns).withColumn("_delivery", F.lit(0)).unionByName(tagged)
-    best = tagged.groupBy(*keys).agg(F.max(F.struct("_delivery", *values)).alias("_row"))
-    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*delivery.columns)
+    latest = F.max(delivery).over(Window.partitionBy(*keys))
+    return deliveries.withColumn("_latest", latest).where(F.col(delivery) == F.col("_latest")).drop("_latest").distinct()

@@ -7,7 +7,7 @@ chance of exactly 0 counting as one whole viewer. Per household and content
 item, the co-viewing factor (CVF) is person minutes per household minute.
 Weighted medians of both over households (operators.weighted) turn
 projected households and minutes into persons and person minutes. Sums of
-measures are exact (functions.fixed_sum), and VPVH adds probabilities in
+measures are exact (functions.household_sum), and VPVH adds probabilities in
 units of 1e-15 (functions.probability_sum), so no result depends on the order
 in which partitions were added.
 """
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from panelreach.functions import (
     dec4,
-    fixed_sum,
+    LOG_UNITS,
     from_micro,
+    household_sum,
+    log_sum,
     micro_units,
     probability_from_log,
     probability_sum,
@@ -35,8 +37,8 @@ from panelreach.functions import (
 def person_probability(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household, person): p, summed model minutes, max household minutes and weight."""
     return persons.groupBy(*keys, "hh_id", "person_id").agg(
-        probability_from_log(fixed_sum("log10_miss")).alias("p"),
-        fixed_sum("model_minutes").alias("model_minutes"),
+        probability_from_log(log_sum("log10_miss")).alias("p"),
+        household_sum("model_minutes").alias("model_minutes"),
         F.max("hh_minutes").alias("hh_minutes"),
         F.max("hh_weight").alias("hh_weight"),
     )
@@ -47,7 +49,7 @@ def household_viewers(probabilities: DataFrame, keys: Sequence[str] = ("node",))
     g = probabilities.groupBy(*keys, "hh_id").agg(
         probability_sum(zero_as_one("p")).alias("vpvh"),
         F.count(F.lit(1)).alias("persons"),
-        fixed_sum("model_minutes").alias("person_minutes"),
+        household_sum("model_minutes").alias("person_minutes"),
         F.max("hh_minutes").alias("hh_minutes"),
         F.min("hh_weight").alias("hh_weight"),
     )
@@ -58,7 +60,7 @@ def household_viewers(probabilities: DataFrame, keys: Sequence[str] = ("node",))
 def household_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Per (keys, household, content item): cvf = sum(model minutes) / max(household minutes), min weight."""
     return persons.groupBy(*keys, "hh_id", "content_id").agg(
-        ratio(fixed_sum("model_minutes"), F.max("hh_minutes")).alias("cvf"),
+        ratio(household_sum("model_minutes"), F.max("hh_minutes")).alias("cvf"),
         F.min("hh_weight").alias("hh_weight"),
     )
 
@@ -68,7 +70,7 @@ def pooled_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> Dat
     per_item = persons.groupBy(*keys, "hh_id", "content_id").agg(
         F.sum(micro_units("model_minutes")).alias("pm"), F.max("hh_minutes").alias("hm"), F.max("hh_weight").alias("hw"))
     return per_item.groupBy(*keys, "hh_id").agg(
-        ratio(from_micro(F.sum("pm")), fixed_sum("hm")).alias("cvf"), F.min("hw").alias("hh_weight"))
+        ratio(from_micro(F.sum("pm")), household_sum("hm")).alias("cvf"), F.min("hw").alias("hh_weight"))
 
 
 COVIEWING_LEVEL, VIEWER_LEVEL = 1, 2
@@ -94,24 +96,17 @@ def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",)
         F.max("hh_minutes").alias("_hm"),
         F.min("hh_weight").alias("_w_min"),
         F.max("hh_weight").alias("_w_max"),
-        F.sum(micro_units("log10_miss")).alias("_log"),
+        F.sum(micro_units("log10_miss", LOG_UNITS)).alias("_log"),
         F.when(F.grouping_id() == cov_id, F.lit(COVIEWING_LEVEL)).otherwise(F.lit(VIEWER_LEVEL)).alias("_level"),
     )
     viewer = F.col("_level") == VIEWER_LEVEL
     return first.groupBy(*[c for c in cols if c != "person_id"], "_level").agg(
         ratio(from_micro(F.sum("_mm")), F.max("_hm")).alias("cvf"),
-        probability_sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log"))))).alias("vpvh"),
+        probability_sum(F.when(viewer, zero_as_one(probability_from_log(from_micro("_log", LOG_UNITS))))).alias("vpvh"),
         F.min(F.when(viewer, F.col("_w_max")).otherwise(F.col("_w_min"))).alias("hh_weight"),
     )
 
 
-def selection_viewers(persons: DataFrame) -> DataFrame:
-    """Per household over the given rows, without node: vpvh and min of the persons' max weights."""
-    prob = persons.groupBy("hh_id", "person_id").agg(
-        probability_from_log(fixed_sum("log10_miss")).alias("p"), F.max("hh_weight").alias("w"))
-    return prob.groupBy("hh_id").agg(probability_sum(zero_as_one("p")).alias("vpvh"), F.min("w").alias("hh_weight"))
-
-
 def apply_person_factors(households: DataFrame, factors: DataFrame, on: str | Sequence[str] = "node") -> DataFrame:
     """person_minutes = trunc(proj_minutes x cvf), person_reach = trunc(proj_households x vpvh)."""
     joined = households.join(factors, on) if on else households.crossJoin(factors)

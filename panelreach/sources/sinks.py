@@ -1,6 +1,10 @@
 """Delivering finished reports in full.
 
-Every delivery goes to a new folder ``<root>/<name>/run=<id>``; ids sort by
+``replace`` keeps one delivery in a stable folder that any reader can use: the new one is written aside and
+then moved in place of the old one, so a stopped run leaves the old one readable. The old one is moved to
+``<root>/_replaced``, never deleted.
+
+``deliver`` is for tables that are read while newer ones are written. Every delivery goes to a new folder ``<root>/<name>/run=<id>``; ids sort by
 time. Spark writes ``_SUCCESS`` when the write commits, and readers take the
 newest committed run. A rerun therefore replaces what readers see, a stopped
 run leaves nothing visible, and nothing is ever deleted.
@@ -22,16 +26,48 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def deliver(df: DataFrame, root: str, name: str, fmt: str = "parquet",
-            partition_by: Sequence[str] | None = None) -> str:
-    """Write all rows of a report as a new run; return the run's folder."""
-    path = f"{root.rstrip('/')}/{name}/run={run_id()}"
+def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] | None) -> None:
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer = writer.options(**CSV_TEXT_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
+
+
+def replace(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> str:
+    """Write all rows of a report to ``<root>/<name>`` in place of what was there; return that folder."""
+    root, run = root.rstrip("/"), run_id()
+    final, fresh, old = f"{root}/{name}", f"{root}/_written/{run}/{name}", f"{root}/_replaced/{run}/{name}"
+    _write(df, fresh, fmt, partition_by)
+    fs, target = _fs(df.sparkSession, final)
+    (_, source), (_, aside) = _fs(df.sparkSession, fresh), _fs(df.sparkSession, old)
+    if fs.exists(target):
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(target, aside):
+            raise OSError(f"can't move {final} to {old}")
+    if not fs.rename(source, target):
+        fs.rename(aside, target)
+        raise OSError(f"can't move {fresh} to {final}")
+    return final
+
+
+def exists(spark: SparkSession, root: str, name: str) -> bool:
+    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}")
+    return fs.exists(path)
+
+
+def read_report(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The delivery that ``replace`` left."""
+    reader = spark.read.options(**CSV_TEXT_OPTIONS) if fmt == "csv" else spark.read
+    return reader.format(fmt).load(f"{root.rstrip('/')}/{name}")
+
+
+def deliver(df: DataFrame, root: str, name: str, fmt: str = "parquet",
+            partition_by: Sequence[str] | None = None) -> str:
+    """Write all rows of a report as a new run; return the run's folder."""
+    path = f"{root.rstrip('/')}/{name}/run={run_id()}"
+    _write(df, path, fmt, partition_by)
     return path
 
 

@@ -9,7 +9,8 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map"]
+TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map",
+          "tuning_restatements"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:

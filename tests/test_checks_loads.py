@@ -5,7 +5,7 @@ from panelreach.plans import checks as C
 from panelreach.plans import loads as L
 from panelreach.plans import ratings as R
 from panelreach.schemas import TUNING
-from panelreach.sources.sinks import read_latest
+from panelreach.sources.sinks import read_report
 from panelreach.sources.tables import SchemaMismatch, check_schema, read_table
 from tests.compare import assert_matches, duck, rows_equal
 
@@ -47,7 +47,7 @@ def test_rerun_replaces_instead_of_adding(spark, odd_dir, tmp_path):
     first = L.tuning_load_validated(spark, odd_dir, out_root=str(tmp_path)).count()
     second = L.tuning_load_validated(spark, odd_dir, out_root=str(tmp_path)).count()
     assert first == second
-    quarantine = read_latest(spark, str(tmp_path), "tuning_quarantine")
+    quarantine = read_report(spark, str(tmp_path), "tuning_quarantine")
     reasons = {r.reason for r in quarantine.select("reason").distinct().collect()}
     assert reasons and all(r.startswith("seconds") for r in reasons)
     total = read_table(spark, odd_dir, "tuning").count()
@@ -67,7 +67,7 @@ def test_report_folder_write(spark, sf001, tmp_path):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in report.schema]
     ok, why = rows_equal([tuple(r) for r in back.collect()], [tuple(r) for r in report.collect()])
     assert ok, why
-    text = read_latest(spark, str(tmp_path), "national_network_day_ratings.csv", fmt="csv")
+    text = read_report(spark, str(tmp_path), "national_network_day_ratings.csv", fmt="csv")
     assert text.count() == report.count() and text.columns == report.columns
 
 
@@ -80,25 +80,32 @@ def test_daily_run_returns_content_day_report(spark, sf001, tmp_path):
                       ("series_airing_ratings", R.SERIES_AIRING_RATINGS_SQL),
                       ("national_network_day_ratings", R.NATIONAL_NETWORK_DAY_RATINGS_SQL),
                       ("network_by_market_ratings", R.NETWORK_BY_MARKET_RATINGS_SQL)]:
-        assert_matches(read_latest(spark, str(tmp_path), name), sf001, sql)
+        assert_matches(read_report(spark, str(tmp_path), name), sf001, sql)
 
 
-def test_merge_keeps_one_row_per_key_and_latest_delivery(spark, odd_dir, tmp_path):
-    merged = L.tuning_merge_by_key(spark, odd_dir, out_root=str(tmp_path))
-    keys = duck(odd_dir, "SELECT count(*) FROM (SELECT DISTINCT hh_id, content_id, time_id FROM tuning)")[0][0]
-    assert merged.count() == keys
-    assert merged.groupBy(*L.TUNING_KEY).count().where("count > 1").count() == 0
-    again = L.tuning_merge_by_key(spark, odd_dir, out_root=str(tmp_path))
-    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_merge_holds_the_latest_delivery_also_when_run_again(spark, sf001, odd_dir, tmp_path, which):
+    data_dir = sf001 if which == "sf" else odd_dir
+    assert_matches(L.tuning_merge_by_key(spark, data_dir, out_root=str(tmp_path)), data_dir, L.TUNING_MERGE_SQL)
+    assert_matches(L.tuning_merge_by_key(spark, data_dir, out_root=str(tmp_path)), data_dir, L.TUNING_MERGE_SQL)
 
 
-def test_merge_prefers_the_new_delivery(spark):
+def test_a_later_delivery_wins_with_less_or_nothing(spark):
     from panelreach.operators.merge import merge_latest
 
-    current = spark.createDataFrame([(1, "old"), (2, "keep")], "k int, v string")
-    delivery = spark.createDataFrame([(1, "new"), (3, "add")], "k int, v string")
-    assert sorted(map(tuple, merge_latest(current, delivery, ["k"]).collect())) == [
-        (1, "new"), (2, "keep"), (3, "add")]
+    rows = [(0, 1, 900), (2, 1, 100), (1, 1, 500), (0, 2, 7), (3, 2, None), (3, 2, None), (0, 3, 4), (0, 3, 5), (0, 3, 5)]
+    table = spark.createDataFrame(rows, "delivery_id long, k int, seconds int")
+    want = [(0, 3, 4), (0, 3, 5), (2, 1, 100), (3, 2, None)]
+    assert sorted(map(tuple, merge_latest(table, ["k"]).collect())) == want
+    one_by_one = merge_latest(merge_latest(table.where("delivery_id < 2"), ["k"]).unionByName(table.where("delivery_id > 1")), ["k"])
+    assert sorted(map(tuple, one_by_one.collect())) == want
+
+
+def test_any_reader_sees_one_delivery_after_two_runs(spark, sf0001, tmp_path):
+    for _ in range(2):
+        rows = L.report_folder_write(spark, sf0001, out_root=str(tmp_path)).count()
+    assert spark.read.parquet(f"{tmp_path}/national_network_day_ratings.parquet").count() == rows > 0
+    assert spark.read.option("header", True).csv(f"{tmp_path}/national_network_day_ratings.csv").count() == rows
 
 
 def test_delivering_jobs_remove_their_intermediates(spark, sf0001, tmp_path):

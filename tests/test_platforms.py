@@ -43,8 +43,8 @@ def test_top_report_job(spark, sf001, odd_dir, tmp_path, which):
     assert ok, why
     reaches = [r.reach for r in collected]
     assert reaches == sorted(reaches, key=lambda v: -v if v is not None else float("inf"))
-    from panelreach.sources.sinks import read_latest
-    count = read_latest(spark, out, "audience_window_row_count").first().row_count
+    from panelreach.sources.sinks import read_report
+    count = read_report(spark, out, "audience_window_row_count").first().row_count
     assert count == duck(data_dir, CP.AUDIENCE_WINDOW_ROW_COUNT_SQL)[0][0]
 
 
