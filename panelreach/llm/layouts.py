@@ -11,7 +11,7 @@ import random
 from panelreach.llm.pages import Block, blocks
 
 #: Starts every word of the parts that aren't the article, so that the parsed blocks can be told apart.
-_ASIDE = "⁠"
+_ASIDE = "\u2060"
 
 _ARTICLES = [
     "<article>", "<article class='post'>", "<main>", "<main><article>", "<div class='content'>", "<div id='content'><div class='entry'>", "<div class='article-body'>",
