@@ -10,7 +10,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map",
-          "tuning_restatements"]
+          "tuning_restatements", "dayparts"]
 
 
 def duck(data_dir: str, sql: str) -> list[tuple]:
