@@ -58,13 +58,15 @@ def household_slices(viewing: DataFrame, grain: Sequence[str], selection: bool =
 
 def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per (node, slice) on slice rows, per node on node rows: hhs counts the households."""
+    # Factors project a slice to the population, which fits in a long; only totals over slices have no bound.
+    on_slice = F.col("_level") == 0
     g = hh_slices.groupBy("node", *grain, "_level").agg(
         F.sum("secs").alias("secs"),
         F.count(F.lit(1)).alias("hhs"),
-        ratio(from_micro(wide_sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
-        ratio(from_micro(wide_sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
+        ratio(from_micro(F.sum(F.when(on_slice, F.col("rf_sum")))), F.sum("rf_rows")).alias("rf"),
+        ratio(from_micro(F.sum(F.when(on_slice, F.col("vf_sum")))), F.sum("vf_rows")).alias("vf"),
         F.min("min_network_id").alias("min_network_id"),
-        wide_sum("row_secs").alias("row_secs"),
+        wide_sum(F.when(~on_slice, F.col("row_secs"))).alias("row_secs"),
     )
     return g.select(
         "node", *grain, "_level", "secs", "hhs", "rf", "vf", "row_secs",
