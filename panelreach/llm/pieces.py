@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -71,6 +71,11 @@ class PieceCoder:
         self.last: dict[str, tuple[float, str, str]] = {}
         if self.merges:
             self.last = {piece: merge for piece in self.scores if (merge := self.last_merge(piece))}
+        #: The length of the longest piece for each three characters that pieces start with.
+        self.reach: dict[str, int] = {}
+        for piece in self.last:
+            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
+        self.may_follow = lru_cache(REMEMBERED // 2)(self.may_follow)
 
     def last_merge(self, piece: str) -> tuple[float, str, str] | None:
         """When merging neighbours, best first, gives this piece, and from which two; None if it never does."""
@@ -101,10 +106,10 @@ class PieceCoder:
 
     def only_path(self, text: str) -> list[str]:
         """The one way through a byte-pair lattice: longest pieces first, and back where none may follow."""
-        scores, last, may_follow, size = self.scores, self.last, self.may_follow, len(text)
+        scores, last, may_follow, longest, size = self.scores, self.last, self.may_follow, self.reach, len(text)
         path, at, reach, before, closed = [], 0, self.longest, None, set()
         while at < size:
-            for end in range(min(size, at + reach), at, -1):
+            for end in range(min(size, at + min(reach, longest.get(text[at : at + 3], 2))), at, -1):
                 piece = text[at:end]
                 if piece in last and end not in closed and (before is None or may_follow(before, piece)):
                     break
