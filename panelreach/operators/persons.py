@@ -107,6 +107,15 @@ def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",)
     )
 
 
+def by_measure(entries: DataFrame) -> DataFrame:
+    """median_entries with the entry's measure (cvf or vpvh) as a column, and its value."""
+    viewer = F.col("_level") == VIEWER_LEVEL
+    return entries.select(
+        *[c for c in entries.columns if c not in ("_level", "cvf", "vpvh")],
+        F.when(viewer, F.lit("vpvh")).otherwise(F.lit("cvf")).alias("measure"),
+        F.when(viewer, F.col("vpvh")).otherwise(F.col("cvf")).alias("value"))
+
+
 def apply_person_factors(households: DataFrame, factors: DataFrame, on: str | Sequence[str] = "node") -> DataFrame:
     """person_minutes = trunc(proj_minutes x cvf), person_reach = trunc(proj_households x vpvh)."""
     joined = households.join(factors, on) if on else households.crossJoin(factors)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextvars
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,17 @@ from panelreach.functions import dec4, fixed_sum, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
 from panelreach.operators.reports import append_total, project_labelled
-from panelreach.operators.selection import by_node, in_selection, keyed_bridge, node_keys, selected_content, with_labels
+from panelreach.operators.selection import (
+    bounded_broadcast,
+    by_node,
+    in_selection,
+    keyed_bridge,
+    node_keys,
+    selected_content,
+    with_labels,
+)
 from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
-from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, micro, r4, sum_ex, trunc_long
+from panelreach.plans.duckdb_sql import BRIDGE, PERSONS_BY_NODE, TUNING_BY_NODE, micro, r4, sum_ex, trunc_long
 from panelreach.plans.duckdb_sql import weighted_median as wm_sql
 from panelreach.plans.households import _projection_sql
 from panelreach.session import materialize
@@ -50,17 +59,19 @@ def _both(build_a, build_b):
         return a.result(), b.result()
 
 
-def node_medians(persons_by_node: DataFrame) -> DataFrame:
-    """Per node: weighted medians of CVF (per household and item) and VPVH (per household).
+def medians(entries: DataFrame, by: str) -> DataFrame:
+    """Per ``by``: the weighted medians cvf and vpvh of P.median_entries rows; groups without both give no row.
 
-    Both entry kinds come from one pass over the person rows, written once.
+    Both measures go through one median, grouped by measure.
     """
-    entries = materialize(P.median_entries(persons_by_node))
-    level = F.col("_level")
-    cvf, vpvh = _both(
-        lambda: weighted_median(entries.where(level == P.COVIEWING_LEVEL), ["node"], "cvf", "hh_weight"),
-        lambda: weighted_median(entries.where(level == P.VIEWER_LEVEL), ["node"], "vpvh", "hh_weight"))
-    return cvf.join(vpvh, "node")
+    found = weighted_median(P.by_measure(entries), [by, "measure"], "value", "hh_weight")
+    both = found.groupBy(by).agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in ("cvf", "vpvh")])
+    return both.where("cvf is not null and vpvh is not null")
+
+
+def node_medians(persons_by_node: DataFrame) -> DataFrame:
+    """Per node: weighted medians of CVF (per household and item) and VPVH (per household)."""
+    return medians(P.median_entries(persons_by_node), "node")
 
 
 def _viewers(persons: DataFrame) -> DataFrame:
@@ -107,8 +118,10 @@ def approx_node_median_vpvh(spark: SparkSession, data_dir: str, nodes: Nodes = N
 
 def running_household_weight(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per node and household: running and half-total weights behind the VPVH median, for audit."""
-    return _labelled(lambda p: running_weight(_viewers(p).select("node", "hh_id", "vpvh", "hh_weight"),
-                                              ["node"], "vpvh", "hh_id", "hh_weight"))(spark, data_dir, nodes)
+    weights = _labelled(lambda p: running_weight(_viewers(p).select("node", "hh_id", "vpvh", "hh_weight"),
+                                                 ["node"], "vpvh", "hh_id", "hh_weight"))(spark, data_dir, nodes)
+    return weights.withColumns({"running_weight": F.col("running_weight").try_cast("decimal(18,4)"),
+                                "half_weight": F.col("half_weight").try_cast("decimal(19,5)")})
 
 
 def weighted_median_household_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,63 +133,63 @@ def weighted_median_household_minutes(spark: SparkSession, data_dir: str) -> Dat
 
 # ---- whole selection ----------------------------------------------------------------------------
 
-def selection_entries(person_viewing: DataFrame, hierarchy: DataFrame, nodes: Nodes,
-                      modes: Sequence[str] = (PER_NODE, DEDUPLICATED)) -> tuple[DataFrame, DataFrame]:
-    """Household viewers and co-viewing entries of the whole selection, per counting mode.
+def selection_persons(person_viewing: DataFrame, hierarchy: DataFrame, nodes: Nodes, keys: DataFrame | None = None,
+                      modes: Sequence[str] = (PER_NODE, DEDUPLICATED)) -> DataFrame:
+    """Person rows of the whole selection with their counting mode and node key.
 
     per_node counts a person row once for every selected node containing its
-    content, as the node fan-out does; deduplicated counts it once. Each
-    mode's entries come from one pass over the person rows, written once.
+    content, as the node fan-out does; deduplicated counts it once, without a node.
     """
-    viewers, coviewing = [], []
+    parts = []
     for mode in modes:
         if mode == PER_NODE:
-            rows = by_node(person_viewing, keyed_bridge(hierarchy, node_keys(hierarchy, nodes), nodes))
-            entries = materialize(P.median_entries(rows, coviewing_keys=("node",), viewer_keys=()))
+            bridge = keyed_bridge(hierarchy, node_keys(hierarchy, nodes) if keys is None else keys, nodes)
+            rows = by_node(person_viewing, bridge)
         else:
-            rows = in_selection(person_viewing, selected_content(hierarchy, nodes))
-            entries = materialize(P.median_entries(rows, coviewing_keys=(), viewer_keys=()))
-        level = F.col("_level")
-        viewers.append(entries.where(level == P.VIEWER_LEVEL).select(
-            "hh_id", "vpvh", "hh_weight", F.lit(mode).alias("mode")))
-        coviewing.append(entries.where(level == P.COVIEWING_LEVEL).select(
-            "hh_id", "content_id", "cvf", "hh_weight", F.lit(mode).alias("mode")))
+            rows = in_selection(person_viewing, selected_content(hierarchy, nodes)).withColumn(
+                "node", F.lit(None).cast("bigint"))
+        parts.append(rows.withColumn("mode", F.lit(mode)))
+    return reduce(DataFrame.unionByName, parts)
 
-    def union(parts):
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
 
-    return union(viewers), union(coviewing)
+def selection_entries(persons: DataFrame) -> DataFrame:
+    """Household viewer entries per mode, and co-viewing entries per mode, node and item, from one pass."""
+    return P.median_entries(persons, coviewing_keys=("mode", "node"), viewer_keys=("mode",))
 
 
-def selection_medians(person_viewing: DataFrame, hierarchy: DataFrame, nodes: Nodes,
-                      modes: Sequence[str] = (PER_NODE, DEDUPLICATED)) -> tuple[DataFrame, DataFrame]:
-    viewers, coviewing = selection_entries(person_viewing, hierarchy, nodes, modes)
-    vpvh, cvf = _both(lambda: weighted_median(viewers, ["mode"], "vpvh", "hh_weight"),
-                      lambda: weighted_median(coviewing, ["mode"], "cvf", "hh_weight"))
-    return (vpvh.select("mode", F.lit("P1").alias("node"), "vpvh"),
-            cvf.select("mode", F.lit("P1").alias("node"), "cvf"))
+def _selection(spark: SparkSession, data_dir: str, nodes: Nodes) -> DataFrame:
+    return selection_persons(read_table(spark, data_dir, "person_viewing"), read_table(spark, data_dir, "hierarchy"), nodes)
 
 
 def selection_household_viewers(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Per counting mode and household: VPVH over the whole selection and the household weight."""
-    viewers, _ = selection_entries(read_table(spark, data_dir, "person_viewing"),
-                                   read_table(spark, data_dir, "hierarchy"), nodes)
-    return viewers.select("mode", "hh_id", "vpvh", "hh_weight")
+    chances = P.person_probability(_selection(spark, data_dir, nodes), keys=("mode",))
+    return P.household_viewers(chances, keys=("mode",)).select("mode", "hh_id", "vpvh", "hh_weight")
 
 
 def selection_median_vpvh(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """One weighted VPVH median over the selection per counting mode, labelled P1."""
-    return selection_medians(read_table(spark, data_dir, "person_viewing"),
-                             read_table(spark, data_dir, "hierarchy"), nodes)[0]
+    median = weighted_median(selection_household_viewers(spark, data_dir, nodes), ["mode"], "vpvh", "hh_weight")
+    return median.select("mode", F.lit("P1").alias("node"), "vpvh")
 
 
 def selection_median_cvf(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """One weighted CVF median over the selection per counting mode, labelled P1."""
-    return selection_medians(read_table(spark, data_dir, "person_viewing"),
-                             read_table(spark, data_dir, "hierarchy"), nodes)[1]
+    coviewing = P.household_coviewing(_selection(spark, data_dir, nodes), keys=("mode", "node"))
+    return weighted_median(coviewing, ["mode"], "cvf", "hh_weight").select("mode", F.lit("P1").alias("node"), "cvf")
+
+
+def selection_running_weight(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
+    """Every entry of both selection medians with its running and half-total weight, for audit."""
+    hierarchy = read_table(spark, data_dir, "hierarchy")
+    keys = node_keys(hierarchy, nodes)
+    persons = selection_persons(read_table(spark, data_dir, "person_viewing"), hierarchy, nodes, keys)
+    entries = P.by_measure(selection_entries(persons)).select(
+        "mode", "measure", "node", "hh_id", "content_id", "value", "hh_weight")
+    weights = running_weight(entries, ["mode", "measure"], "value", "hh_id", "hh_weight")
+    labels = keys.select(F.col("node_key").alias("node"), F.col("node").alias("label"))
+    return weights.join(labels, "node", "left").select(
+        *[F.col("label").alias("node") if c == "node" else F.col(c) for c in weights.columns])
 
 
 # ---- person audience reports ------------------------------------------------------------------
@@ -201,22 +214,23 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         # One small row per node, written once: it feeds the node rows and the totals.
         return materialize(H.node_totals(H.household_slices(viewing, grain), grain))
 
-    def selection_level():
-        return selection_medians(person_viewing, hierarchy, nodes, modes=(total,)) if total else (None, None)
+    def selection_level() -> DataFrame | None:
+        if total is None:
+            return None
+        return medians(selection_entries(selection_persons(person_viewing, hierarchy, nodes, keys, (total,))), "mode")
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         parts = [pool.submit(contextvars.copy_context().run, node_level),
                  pool.submit(contextvars.copy_context().run, node_medians, by_node(person_viewing, bridge)),
                  pool.submit(contextvars.copy_context().run, selection_level)]
-        totals, medians, (vpvh, cvf) = (f.result() for f in parts)
+        totals, by_label, overall = (f.result() for f in parts)
     projection = H.project(totals, "late")
-    rows = with_labels(P.apply_person_factors(projection, medians), keys)
+    rows = with_labels(P.apply_person_factors(projection, by_label), keys)
     if total is None:
         return rows
     factor = H.selection_factor(
         projection if grain == H.INTERVAL
         else H.node_projection(H.household_slices(viewing, H.INTERVAL), H.INTERVAL, "late"))
-    medians = cvf.select("cvf").crossJoin(vpvh.select("vpvh"))
     if total == PER_NODE:
         households = totals.where(F.col("node").isNotNull()).select(
             "node", whole(ratio("row_secs", F.lit(60.0))).alias("proj_minutes"), "reach")
@@ -229,7 +243,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         ).where(F.col("_rows") > 0)
     p1 = project_labelled(households.crossJoin(factor), "P1", {
         "proj_minutes": "proj_minutes", "proj_households": dec4(F.col("reach") * F.col("factor"))})
-    return append_total(rows, P.apply_person_factors(p1, medians, on=None))
+    return append_total(rows, P.apply_person_factors(p1, overall.drop("mode"), on=None))
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -257,6 +271,26 @@ def person_audience_total_deduplicated(spark: SparkSession, data_dir: str, nodes
     return person_audience(*_inputs(spark, data_dir), nodes, total=DEDUPLICATED)
 
 
+def person_audience_by_day(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
+    """The person audience of each node on each broadcast day, to follow a series across its airings.
+
+    Person viewing has no date: it counts on every day on which its content item has tuning. A node's day is
+    treated as a node of its own.
+    """
+    tuning, person_viewing, hierarchy = _inputs(spark, data_dir)
+    keys = node_keys(hierarchy, nodes)
+    bridge = keyed_bridge(hierarchy, keys, nodes)
+    days = tuning.select("content_id", "broadcast_day").distinct()
+    viewing, persons = (
+        by_node(rows, bridge).withColumn("node", F.struct("node", "broadcast_day"))
+        for rows in (tuning, person_viewing.join(bounded_broadcast(days), "content_id")))
+    totals, by_label = _both(
+        lambda: materialize(H.node_totals(H.household_slices(viewing, H.INTERVAL), H.INTERVAL)),
+        lambda: node_medians(persons))
+    rows = P.apply_person_factors(H.project(totals, "late"), by_label)
+    return with_labels(rows.select("node.*", *rows.columns[1:]), keys)
+
+
 def nodes_without_person_data(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """Selected nodes with tuning but no modelled person viewing, which the person reports drop."""
     hierarchy = read_table(spark, data_dir, "hierarchy")
@@ -323,6 +357,18 @@ SELECT node, hh_id, vpvh, hh_weight,
        CAST(CAST(sum(coalesce(CAST(hh_weight AS DECIMAL(38,10)), 0)) OVER (PARTITION BY node) AS DECIMAL(38,4))
             AS DECIMAL(19,5)) * CAST(0.5 AS DECIMAL(2,1)) AS half_weight
 FROM hv"""
+SELECTION_RUNNING_WEIGHT_SQL = f"""WITH {BRIDGE}, {PERSONS_BY_NODE}, {_COV}, {_SEL_HV},
+  entries AS (
+    SELECT mode, 'vpvh' AS measure, NULL AS node, hh_id, NULL AS content_id, vpvh AS value, hh_weight FROM sel_hv
+    UNION ALL SELECT 'per_node', 'cvf', node, hh_id, content_id, cvf, hh_weight FROM cov
+    UNION ALL SELECT 'deduplicated', 'cvf', NULL, hh_id, content_id,
+                     {sum_ex('model_minutes')} / NULLIF(max(hh_minutes), 0), min(hh_weight)
+              FROM person_viewing WHERE content_id IN (SELECT content_id FROM hierarchy) GROUP BY hh_id, content_id),
+  weighed AS (SELECT *, coalesce(CAST(hh_weight AS DECIMAL(28,10)), 0) AS w FROM entries)
+SELECT * EXCLUDE (w),
+       CAST(sum(w) OVER (PARTITION BY mode, measure ORDER BY value ASC NULLS FIRST, hh_id) AS DECIMAL(38,4)) AS running_weight,
+       CAST(CAST(sum(w) OVER (PARTITION BY mode, measure) AS DECIMAL(30,4)) AS DECIMAL(30,5)) * 0.5 AS half_weight
+FROM weighed"""
 WEIGHTED_MEDIAN_HOUSEHOLD_MINUTES_SQL = f"""WITH
   hh AS (SELECT content_id, hh_id, max(hh_minutes) AS hh_minutes, max(hh_weight) AS hh_weight
          FROM person_viewing GROUP BY content_id, hh_id),
@@ -344,6 +390,16 @@ FROM projection JOIN m_cvf USING (node) JOIN m_vpvh USING (node)"""
 PERSON_AUDIENCE_REPORT_SQL = _person_report_sql("time_id")
 PERSON_AUDIENCE_CONTENT_DAY_REPORT_SQL = _person_report_sql("content_id, broadcast_day")
 
+# A node's day as a node of its own.
+PERSON_AUDIENCE_BY_DAY_SQL = f"""SELECT node.label AS node, node.day AS broadcast_day, * EXCLUDE (node) FROM ({
+    PERSON_AUDIENCE_REPORT_SQL
+    .replace(TUNING_BY_NODE, """v AS (SELECT t.*, {'label': b.node, 'day': t.broadcast_day} AS node
+                                      FROM tuning t JOIN bridge b USING (content_id))""")
+    .replace(PERSONS_BY_NODE, """pv AS (SELECT p.*, {'label': b.node, 'day': d.broadcast_day} AS node
+                                        FROM person_viewing p JOIN bridge b USING (content_id)
+                                        JOIN (SELECT DISTINCT content_id, broadcast_day FROM tuning) d USING (content_id))""")
+})"""
+
 _TOTAL_PARTS = f"""{_projection_sql('time_id')}, {_MEDIANS}, {_SEL_HV}, {_SEL_COV},
   s_vpvh AS (WITH {wm_sql('sel_hv', 'mode', 'vpvh', 'hh_weight', 'vpvh')}),
   s_cvf AS (WITH {wm_sql('sel_cov', 'mode', 'cvf', 'hh_weight', 'cvf')}),
