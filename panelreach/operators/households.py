@@ -8,19 +8,22 @@ distinct sample households. Sums of doubles are exact (functions.fixed_sum),
 because averages of four-decimal factors often fall exactly half-way between
 two four-decimal results, where summation order must not decide the rounding.
 
-Reach is a distinct count and never adds up across slices or nodes, so every
-level computes its own exact count. One grouping-sets aggregate makes the
-per-(node, slice, household) partials together with per-(node, household)
-(and optionally per-household) rows, and one more aggregation turns them into
-slice statistics and reach at once: the viewing rows are scanned, joined and
-shuffled a single time, with no branch for the optimizer to split.
+Reach is a distinct count and never adds up across slices or nodes. But of a
+household's slices in a node exactly one is the first, so counting first slices
+gives the node's reach, and counting a household's very first slice gives that of
+the whole selection. All levels come from one pass, and nothing after the
+partial sums per household holds a row for each household.
+
+Jobs deal the viewing out by household before repeating it for every node
+(by_household). Each household's rows then stay in one task up to the slice
+sums, and only one narrow copy of the feed is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, ratio, whole, wide_sum
@@ -32,19 +35,19 @@ CONTENT_DAY = ("content_id", "broadcast_day")
 CONTENT_INTERVAL = ("content_id", "time_id")
 
 
-def household_slices(viewing: DataFrame, grain: Sequence[str], selection: bool = False) -> DataFrame:
-    """Partial sums per (node, slice, household), plus one row per (node, household).
+def by_household(tuning: DataFrame) -> DataFrame:
+    """Tuning rows dealt out by household; the later steps keep that partitioning."""
+    return tuning.repartition("hh_id")
 
-    One grouping-sets aggregate makes both levels from a single scan:
-    ``_level`` is 0 on slice rows and non-zero on node-household rows, whose
-    slice columns are NULL. With ``selection`` a third level holds one row per
-    household of the whole selection (node NULL too), for selection reach.
-    Every row counts, repeats included; ``row_secs`` sums seconds x the row's
-    own volume factor.
+
+def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Partial sums per (node, slice, household), with marks for first slices.
+
+    ``first`` is true on a household's first slice in the node, ``first_of_all``
+    on its first one anywhere. Every row counts, repeats included; ``row_secs``
+    sums seconds x the row's own volume factor.
     """
-    cols = ["node", *grain, "hh_id"]
-    sets = [cols, ["node", "hh_id"]] + ([["hh_id"]] if selection else [])
-    return viewing.groupingSets(sets, *cols).agg(
+    sums = viewing.groupBy("node", *grain, "hh_id").agg(
         F.sum("seconds").alias("secs"),
         F.sum(micro_units("adj_reach_factor")).alias("rf_sum"),
         F.count("adj_reach_factor").alias("rf_rows"),
@@ -52,33 +55,38 @@ def household_slices(viewing: DataFrame, grain: Sequence[str], selection: bool =
         F.count("adj_volume_factor").alias("vf_rows"),
         F.min("network_id").alias("min_network_id"),
         F.sum(micro_units(F.col("seconds") * F.col("adj_volume_factor"))).alias("row_secs"),
-        F.grouping_id().alias("_level"),
     )
+    # Both windows need the same sort, within one household.
+    in_node = Window.partitionBy("hh_id", "node").orderBy(*grain)
+    anywhere = Window.partitionBy("hh_id").orderBy("node", *grain)
+    return sums.withColumn("first", F.row_number().over(in_node) == 1).withColumn(
+        "first_of_all", F.row_number().over(anywhere) == 1)
 
 
-def _levels(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Per (node, slice) on slice rows, per node on node rows: hhs counts the households."""
+def _slices(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Per (node, slice): hhs counts the households, reach and selection_reach those whose first slice it is."""
     # Factors project a slice to the population, which fits in a long; only totals over slices have no bound.
-    on_slice = F.col("_level") == 0
-    g = hh_slices.groupBy("node", *grain, "_level").agg(
+    g = hh_slices.groupBy("node", *grain).agg(
         F.sum("secs").alias("secs"),
         F.count(F.lit(1)).alias("hhs"),
-        ratio(from_micro(F.sum(F.when(on_slice, F.col("rf_sum")))), F.sum("rf_rows")).alias("rf"),
-        ratio(from_micro(F.sum(F.when(on_slice, F.col("vf_sum")))), F.sum("vf_rows")).alias("vf"),
+        ratio(from_micro(F.sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
+        ratio(from_micro(F.sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
         F.min("min_network_id").alias("min_network_id"),
-        wide_sum(F.when(~on_slice, F.col("row_secs"))).alias("row_secs"),
+        wide_sum("row_secs").alias("row_secs"),
+        F.count_if("first").alias("reach"),
+        F.count_if("first_of_all").alias("selection_reach"),
     )
     return g.select(
-        "node", *grain, "_level", "secs", "hhs", "rf", "vf", "row_secs",
+        "node", *grain, "secs", "hhs", "rf", "vf",
         (F.col("hhs") * F.col("rf")).alias("proj_hhs"),
         (F.col("secs") * F.col("vf")).alias("proj_secs"),
-        "min_network_id",
+        "min_network_id", "row_secs", "reach", "selection_reach",
     )
 
 
 def slice_stats(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per (node, slice): secs, hhs (distinct households), row means rf and vf, and their products."""
-    return _levels(hh_slices, grain).where(F.col("_level") == 0).drop("_level", "row_secs")
+    return _slices(hh_slices, grain).drop("row_secs", "reach", "selection_reach")
 
 
 def with_min_depth(stats: DataFrame, min_depth: DataFrame) -> DataFrame:
@@ -107,20 +115,18 @@ def node_weighting(slices: DataFrame) -> DataFrame:
 def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """One row per node: reach, both WAFs, projected and row-weighted seconds.
 
-    Slice and reach rows flow through the same two aggregations, so the
-    viewing rows are scanned, joined and shuffled once. When the slices were
-    built with ``selection``, one more row with a NULL node carries the
-    selection's distinct households in ``reach``.
+    selection_reach adds up over the nodes to the distinct households of the
+    whole selection.
     """
-    on_slice = F.col("_level") == 0
-    g = _levels(hh_slices, grain).groupBy("node").agg(
-        wide_sum(F.when(on_slice, micro_units("proj_hhs"))).alias("num"),
-        F.sum(F.when(on_slice, F.col("hhs"))).alias("sum_hhs"),
-        fixed_sum(F.when(on_slice, F.col("proj_secs"))).alias("proj_secs"),
-        F.max(F.when(~on_slice, F.col("hhs"))).alias("reach"),
-        from_micro(F.sum(F.when(~on_slice, F.col("row_secs")))).alias("row_secs"),
+    g = _slices(hh_slices, grain).groupBy("node").agg(
+        wide_sum(micro_units("proj_hhs")).alias("num"),
+        F.sum("hhs").alias("sum_hhs"),
+        fixed_sum("proj_secs").alias("proj_secs"),
+        F.sum("reach").alias("reach"),
+        F.sum("selection_reach").alias("selection_reach"),
+        from_micro(F.sum("row_secs")).alias("row_secs"),
     )
-    return g.select("node", "reach", "proj_secs", "row_secs", "sum_hhs", *_wafs("num", "sum_hhs"))
+    return g.select("node", "reach", "selection_reach", "proj_secs", "row_secs", "sum_hhs", *_wafs("num", "sum_hhs"))
 
 
 def project(totals: DataFrame, rounding: str = "late") -> DataFrame:
@@ -128,7 +134,7 @@ def project(totals: DataFrame, rounding: str = "late") -> DataFrame:
     if rounding not in ("late", "early"):
         raise ValueError("rounding is 'late' or 'early'")
     waf = F.col("waf_late") if rounding == "late" else F.col("waf_early")
-    return totals.where(F.col("node").isNotNull()).select(
+    return totals.select(
         "node",
         "reach",
         waf.alias("waf"),

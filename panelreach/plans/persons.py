@@ -208,7 +208,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         raise ValueError("total is None, 'per_node' or 'deduplicated'")
     keys = node_keys(hierarchy, nodes)
     bridge = keyed_bridge(hierarchy, keys, nodes)
-    viewing = by_node(tuning, bridge)
+    viewing = by_node(H.by_household(tuning), bridge)
 
     def node_level() -> DataFrame:
         # One small row per node, written once: it feeds the node rows and the totals.
@@ -232,7 +232,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         projection if grain == H.INTERVAL
         else H.node_projection(H.household_slices(viewing, H.INTERVAL), H.INTERVAL, "late"))
     if total == PER_NODE:
-        households = totals.where(F.col("node").isNotNull()).select(
+        households = totals.select(
             "node", whole(ratio("row_secs", F.lit(60.0))).alias("proj_minutes"), "reach")
     else:
         once = in_selection(tuning, selected_content(hierarchy, nodes))
@@ -283,7 +283,7 @@ def person_audience_by_day(spark: SparkSession, data_dir: str, nodes: Nodes = No
     days = tuning.select("content_id", "broadcast_day").distinct()
     viewing, persons = (
         by_node(rows, bridge).withColumn("node", F.struct("node", "broadcast_day"))
-        for rows in (tuning, person_viewing.join(bounded_broadcast(days), "content_id")))
+        for rows in (H.by_household(tuning), person_viewing.join(bounded_broadcast(days), "content_id")))
     totals, by_label = _both(
         lambda: materialize(H.node_totals(H.household_slices(viewing, H.INTERVAL), H.INTERVAL)),
         lambda: node_medians(persons))
