@@ -7,7 +7,9 @@ sample of a distance: after each block of columns, a candidate goes if its dista
 it would hardly be among the nearest (a hypothesis test). What is left is ranked by the exact product of the
 original vectors in double precision.
 
-A list with more than BLOCK vectors is split; each part is searched by itself and the best are merged.
+Equal vectors are stored once, with their smallest ids: one more than a result holds, since a row's own id is
+left out. Equal queries share one search. A list with more than BLOCK vectors is split, and so are the
+queries that visit it, after ASKED; each part is searched by itself and the best are merged.
 
 Cases: vectors that are null, zero, hold nulls or non-finite numbers, or have another length than most, take
 no part, nor do rows with a null id. A row is no candidate for its own id. Ties go to the smaller id.
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelreach.session import materialize
@@ -33,6 +35,8 @@ MOST_LISTS = 1024
 RECALL = 0.97
 TRIED = 300
 BLOCK = 4096
+#: Each further block of queries needs another copy of the list, so it holds several times as many rows.
+ASKED = 4 * BLOCK
 COLUMNS = 16
 #: Larger values drop fewer candidates: the chance to lose one falls with exp(-STRICT**2).
 STRICT = 2.1
@@ -57,7 +61,28 @@ class Index:
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+    return column.flatten().to_numpy().astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
+
+
+def _with_smallest_ids(most: int):
+    """Each different vector of a batch once, with at most `most` ids."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids, vectors = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
+                raw = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}")[:, 0]
+                _, first, number = np.unique(raw, return_index=True, return_inverse=True)
+                order = np.lexsort((ids, number))
+                ids, number = ids[order], number[order]
+                new = np.append(True, (ids[1:] != ids[:-1]) | (number[1:] != number[:-1]))
+                ids, number = ids[new], number[new]
+                small = np.arange(len(ids)) - np.searchsorted(number, number) < most
+                cuts = np.searchsorted(number[small], np.arange(len(first) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids[small], pa.int64()))
+                yield pa.RecordBatch.from_arrays([lists, batch.column("vector").take(pa.array(first))], ["ids", "vector"])
+
+    return run
 
 
 def fit(sample: np.ndarray, rows: int, longest: float, nearest: int = NEAREST, seed: int = 3) -> Index:
@@ -88,7 +113,7 @@ def _dealt(index: Index):
         for batch in batches:
             if batch.num_rows:
                 lists = index.distances(index.lifted(_matrix(batch.column("vector")))).argmin(1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.int32())], ["vec_id", "vector", "list"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.int32())], ["ids", "vector", "list"])
 
     return run
 
@@ -102,25 +127,31 @@ def _visits(index: Index, sizes: np.ndarray, nearest: int):
                 order = np.argsort(index.distances(index.lifted(_matrix(batch.column("vector")), query=True)), axis=1)
                 before = np.cumsum(sizes[order], 1) - sizes[order]
                 visited = (np.arange(len(sizes)) < index.visited) | (before <= nearest)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([o[v] for o, v in zip(order, visited, strict=True)], pa.list_(pa.int32()))], ["vec_id", "vector", "lists"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([o[v] for o, v in zip(order, visited, strict=True)], pa.list_(pa.int32()))], ["query", "vector", "lists"])
 
     return run
 
 
 def _search(index: Index, nearest: int):
+    """The best ids for each query, and enough of them that `nearest` are left without any one id."""
+
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
-        ids, query_ids = stored.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        out = [], [], []
-        if len(ids) and len(query_ids):
+        out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        if stored.num_rows and queries.num_rows:
+            lists = stored.column("ids").combine_chunks()
+            ids, count = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            begin = np.cumsum(count) - count
+            # An id can have several vectors.
+            wanted = nearest + int(np.unique(ids, return_counts=True)[1].max())
             vectors, asked = _matrix(stored.column("vector")), _matrix(queries.column("vector"))
             turned, turned_asked = index.lifted(vectors) @ index.rotation, index.lifted(asked, query=True) @ index.rotation
             width = turned.shape[1]
-            first = min(len(ids), 2 * nearest)
-            for query_id, vector, point in zip(query_ids, asked, turned_asked, strict=True):
+            first = min(len(vectors), 2 * wanted)
+            for number, (vector, point) in enumerate(zip(asked, turned_asked, strict=True)):
                 # The first vectors are compared in full and set the distance to beat.
-                start = np.where(ids[:first] == query_id, np.inf, ((turned[:first] - point) ** 2).sum(1))
-                beat = np.partition(start, nearest - 1)[nearest - 1] if first > nearest else np.inf
-                alive, so_far = np.arange(first, len(ids)), np.zeros(len(ids) - first)
+                start = ((turned[:first] - point) ** 2).sum(1)
+                beat = np.partition(start, wanted - 1)[wanted - 1] if first > wanted else np.inf
+                alive, so_far = np.arange(first, len(vectors)), np.zeros(len(vectors) - first)
                 for low in range(0, width, COLUMNS):
                     high = min(low + COLUMNS, width)
                     so_far = so_far + ((turned[alive, low:high] - point[low:high]) ** 2).sum(1)
@@ -128,46 +159,82 @@ def _search(index: Index, nearest: int):
                     good = so_far <= beat * slack * high / width + 1e-9
                     alive, so_far = alive[good], so_far[good]
                 rows = np.concatenate((np.arange(first), alive))
-                rows = rows[ids[rows] != query_id]
                 scores = vectors[rows] @ vector
-                best = np.lexsort((ids[rows], -scores))[:nearest]
-                out[0].append(np.full(len(best), query_id))
-                out[1].append(ids[rows[best]])
+                best = np.lexsort((ids[begin[rows]], -scores))[:wanted]
+                rows, scores = rows[best], np.repeat(scores[best], count[rows[best]])
+                own = np.concatenate([ids[begin[k] : begin[k] + count[k]] for k in rows])
+                best = np.lexsort((own, -scores))[:wanted]
+                out[0].append(np.full(len(best), number))
+                out[1].append(own[best])
                 out[2].append(scores[best])
-        columns = [np.concatenate(x) if x else np.zeros(0) for x in out]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
+        number, ids, scores = (np.concatenate(x) for x in out)
+        return pa.table({"query": queries.column("query").take(pa.array(number)), "vec_id": pa.array(ids), "score": pa.array(scores)})
 
     return run
 
 
+def _by_list(values: np.ndarray) -> F.Column:
+    """The value of the row's list."""
+    return F.element_at(F.array(*[F.lit(int(x)) for x in values]), F.col("list") + 1)
+
+
+def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
+    sizes = np.zeros(lists, np.int64)
+    for row in rows.groupBy("list").count().collect():  # one row for each centre
+        sizes[row.list] = row["count"]
+    return sizes
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
     """For each vector of queries, its `nearest` in vectors (both vec_id, embedding): query_id, rank, vec_id, score."""
+    floats = all(x.schema["embedding"].dataType.simpleString() == "array<float>" for x in (vectors, queries))
+    kind = "array<float>" if floats else "array<double>"
 
     def usable(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+        rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return rows.where(F.col("vec_id").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
 
     stored, asked = usable(vectors), usable(queries)
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     lengths = stored.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"), F.max(norm).alias("longest")).orderBy(F.desc("n"), "length").first()
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     stored, asked = (x.where(F.size("vector") == lengths.length) for x in (stored, asked))
-    sample = stored.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("vector").toArrow()
-    index = fit(_matrix(sample.column("vector")), lengths.n, lengths.longest, nearest)
-
-    dealt = materialize(stored.mapInArrow(_dealt(index), "vec_id long, vector array<double>, list int"))
-    sizes = np.zeros(len(index.centres), np.int64)
-    for row in dealt.groupBy("list").count().collect():  # one row for each centre
-        sizes[row.list] = row["count"]
-    parts = F.array(*[F.lit(int(x)) for x in np.maximum(1, -(-sizes // BLOCK))])
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.element_at(parts, F.col("list") + 1)).cast("int"))
-    visits = asked.mapInArrow(_visits(index, sizes, nearest), "vec_id long, vector array<double>, lists array<int>")
-    visits = visits.withColumn("list", F.explode("lists")).drop("lists").withColumn("part", F.explode(F.sequence(F.lit(0), F.element_at(parts, F.col("list") + 1) - 1)))
-    found = visits.groupBy("list", "part").cogroup(dealt.groupBy("list", "part")).applyInArrow(_search(index, nearest), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
+    # Copies meet as a few rows of each batch, however many there are.
+    ids = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, nearest + 1)
+    stored = stored.mapInArrow(_with_smallest_ids(nearest + 1), f"ids array<long>, vector {kind}").groupBy("vector").agg(ids.alias("ids"))
+    stored = materialize(stored.select("ids", "vector"))
+    sample = stored.orderBy(F.xxhash64(F.element_at("ids", 1))).limit(SAMPLE).select("vector").toArrow()
+    index = fit(_matrix(sample.column("vector")), stored.count(), lengths.longest, nearest)
+
+    # 128 bits stand for a query's vector.
+    asked = asked.withColumn("query", F.struct(F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b")))
+    query = "query struct<a:long,b:long>"
+    dealt = stored.mapInArrow(_dealt(index), f"ids array<long>, vector {kind}, list int")
+    sizes = _list_sizes(dealt, len(index.centres))
+    visits = materialize(asked.select("query", "vector").distinct().mapInArrow(_visits(index, sizes, nearest), f"{query}, vector {kind}, lists array<int>"))
+    visits = visits.withColumn("list", F.explode("lists")).drop("lists")
+    parts = _by_list(np.maximum(1, -(-sizes // BLOCK)))
+    blocks = _by_list(np.maximum(1, -(-_list_sizes(visits, len(sizes)) // ASKED)))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(F.element_at("ids", 1)), parts).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("query"), blocks).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    group = ["list", "part", "block"]
+    found = visits.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(_search(index, nearest), f"{query}, vec_id long, score double")
+    best = found.groupBy("query").agg(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("best"))
+    again = F.size("best") - F.size(F.array_distinct("best.vec_id"))
+    best = best.withColumn("best", F.slice("best", 1, again + nearest + 1))
+
+    # Results go back to the ids that asked; those of a frequent query are dealt out.
+    asked = materialize(asked.select(F.col("vec_id").alias("query_id"), "query").distinct())
+    frequent = F.broadcast(asked.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares")).where("shares > 1"))
+    shares = F.coalesce("shares", F.lit(1))
+    asked = asked.join(frequent, "query", "left").select("query_id", "query", F.pmod(F.xxhash64("query_id"), shares).cast("int").alias("share"))
+    best = best.join(frequent, "query", "left").select("query", "best", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    merged = asked.join(best, ["query", "share"]).groupBy("query_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("best")))).alias("best"))
+    others = F.slice(F.filter("best", lambda x: x.vec_id != F.col("query_id")), 1, nearest)
+    ranked = merged.select("query_id", F.posexplode(others).alias("place", "x"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "x.vec_id", (-F.col("x.far")).alias("score"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
