@@ -22,8 +22,13 @@ from panelreach.sources.tables import table_path
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fills in the language of documents that have none; those in which no language can be told go."""
+    """Fills in the language of documents that have none; those in which no language can be told go.
+
+    If no document has one, there is nothing to learn from: only texts that are null or have no letter go.
+    """
     model = fit(labelled_sample(docs.select("doc_id", "text", "lang"), "lang", PER_LANGUAGE, LONGEST))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id")
     known = identify(docs.select(rest, "text"), model).where(F.col("lang_pred") != UNKNOWN)
     return known.select("doc_id.*", "text", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
