@@ -26,8 +26,8 @@ from panelreach.sources.tables import table_path
 OVERLAP = 13
 SHARE = 0.8
 LEAST = 8
-#: Word positions that count, for each mask.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 6, 7))
+#: Word positions that count, for each mask. Wherever the replaced words of a leak are, one mask misses them all.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 5), (0, 1, 3, 5, 7))
 TABLE_BITS = 27
 
 

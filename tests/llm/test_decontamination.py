@@ -1,10 +1,11 @@
 """Leaks of benchmark items, whole and with words replaced, and documents that must stay clean."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from panelreach.llm.decontamination import leaks
+from panelreach.llm.decontamination import LEAST, MASKS, OVERLAP, SHARE, leaks
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
@@ -34,3 +35,10 @@ def test_finds_copies_with_replaced_words_and_nothing_else(spark):
 @pytest.mark.parametrize("docs, items", [([], [(1, "a b c d e f g h i")]), ([(1, "a b c d e f g h i")], [])])
 def test_empty_tables(spark, docs, items):
     assert leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).count() == 0
+
+
+@pytest.mark.parametrize("length", range(LEAST, OVERLAP + 1))
+def test_a_mask_fits_between_any_replaced_words(length):
+    most = next(k for k in range(length, -1, -1) if length - k >= SHARE * length)
+    for replaced in combinations(range(length), most):
+        assert any(not {at + k for k in mask} & set(replaced) for mask in MASKS for at in range(length - mask[-1])), replaced
