@@ -6,8 +6,9 @@ a bit table of fixed size; the others are joined with the items' hashes. Each hi
 an item, and the overlap is then compared word by word: it is a leak if within some OVERLAP words in a row
 (or the whole of a shorter item) at least SHARE of them are equal.
 
-Words are runs of letters and digits; ASCII punctuation and the case of A-Z don't count. Items with fewer
-than LEAST words can't be told from common phrases and are left out, as are rows with a null id or text.
+Words are runs of letters and digits; ASCII punctuation and the case of A-Z don't count. In scripts without
+spaces every character is a word. Items with fewer than LEAST words can't be told from common phrases and are
+left out; `unchecked` lists them. Rows with a null id or text are left out too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5
 TABLE_BITS = 27
 
 
+def _words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return hash_words(*text_bytes(part.column("text")), lower=True, marks=True, unspaced=True)
+
+
 def _seeds(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask: the places at which it lies within one text, and the seeds there."""
     for number, mask in enumerate(MASKS):
@@ -50,7 +55,7 @@ def _seeds(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray,
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            hashes, first = hash_words(*text_bytes(part.column("text")), lower=True, marks=True)
+            hashes, first = _words(part)
             ids, long_enough = part.column("item_id").to_numpy(), np.diff(first) >= LEAST
             for at, seed in _seeds(hashes, first):
                 item = np.searchsorted(first, at, "right") - 1
@@ -63,7 +68,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            hashes, first = hash_words(*text_bytes(part.column("text")), lower=True, marks=True)
+            hashes, first = _words(part)
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("item_id"), lists], ["item_id", "item_words"])
 
@@ -85,7 +90,7 @@ def _places_to_compare(table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, first = hash_words(*text_bytes(part.column("text")), lower=True, marks=True)
+                hashes, first = _words(part)
                 places, seeds = [], []
                 for at, seed in _seeds(hashes, first):
                     bit = (seed >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
@@ -142,12 +147,22 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _usable_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
+
+
+def unchecked(benchmark: DataFrame) -> DataFrame:
+    """The benchmark items (item_id, text) that are too short to be searched for: item_id, n_words."""
+    words = _usable_items(benchmark).mapInArrow(_word_lists, "item_id long, item_words array<long>")
+    return words.select("item_id", F.size("item_words").alias("n_words")).where(F.col("n_words") < LEAST)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
     place is the document's first word of the best overlap, n_words its length, n_equal its equal words.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
+    items = _usable_items(benchmark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null and text is not null")
     seeds = materialize(items.mapInArrow(_item_seeds, "seed long, item_id long, place long").distinct())
     found = materialize(docs.mapInArrow(_places_to_compare(_bit_table(seeds)), "doc_id long, start long, words array<long>, seeds array<long>, places array<long>"))

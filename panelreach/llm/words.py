@@ -47,23 +47,40 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds.astype(np.int64) - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end of every word; a text's end also ends its last word. marks: ASCII punctuation parts words too."""
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every character of scripts without spaces: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    three = (first >= 0xE3) & (first <= 0xE9) | (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    three |= (first == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F)) | (first == 0xEF) & (second >= 0xA4) & (second <= 0xAB)
+    four = (first == 0xF0) & (second >= 0xA0) & (second <= 0xB3)
+    starts = lead[three | four]
+    return starts, starts + np.where(four[three | four], 4, 3)
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray, marks: bool = False, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; a text's end also ends its last word.
+
+    marks: ASCII punctuation parts words too. unspaced: every character of scripts without spaces is a word.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     letter = ~(_MARKS if marks else _SPACE)[data]
     edge = np.ones(len(data) + 1, bool)
     np.not_equal(letter[1:], letter[:-1], out=edge[1:-1])
     edge[bounds] = True
+    if unspaced:
+        for places in _unspaced(data):
+            edge[places] = True
     return np.flatnonzero(edge[:-1] & letter), np.flatnonzero(edge[1:] & letter) + 1
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, marks: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False, marks: bool = False, unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word, and the number of the first word of each text (one more at the end).
 
-    lower: A to Z count as a to z. marks: ASCII punctuation parts words, as spaces do.
+    lower: A to Z count as a to z. marks and unspaced: as in word_spans.
     """
-    starts, ends = word_spans(data, bounds, marks)
+    starts, ends = word_spans(data, bounds, marks, unspaced)
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):

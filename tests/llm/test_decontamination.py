@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from panelreach.llm.decontamination import LEAST, MASKS, OVERLAP, SHARE, leaks
+from panelreach.llm.decontamination import LEAST, MASKS, OVERLAP, SHARE, leaks, unchecked
 
 DOCS, ITEMS = "doc_id long, text string", "item_id long, text string"
 
@@ -42,3 +42,11 @@ def test_a_mask_fits_between_any_replaced_words(length):
     most = next(k for k in range(length, -1, -1) if length - k >= SHARE * length)
     for replaced in combinations(range(length), most):
         assert any(not {at + k for k in mask} & set(replaced) for mask in MASKS for at in range(length - mask[-1])), replaced
+
+
+def test_scripts_without_spaces_and_short_items(spark):
+    items = [(1, "天気がいいから散歩しましょう。"), (2, "วันนี้อากาศดีมาก"), (3, "too few words"), (4, "短い"), (5, "eight words are just enough for a search"), (6, None)]
+    docs = [(1, "昨日は雨でした。天気がいいから散歩しましょう。はい。"), (2, "เขาพูดว่าวันนี้อากาศดีมากครับ"), (3, "これは別の文章で、何も同じではありません。too few words 短い")]
+    benchmark = spark.createDataFrame(items, ITEMS)
+    assert {(r.doc_id, r.item_id) for r in leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()} == {(1, 1), (2, 2)}
+    assert {tuple(r) for r in unchecked(benchmark).collect()} == {(3, 3), (4, 2)}
