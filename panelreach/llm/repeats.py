@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelreach.llm.buckets import bucket_count, bucket_of, pack, unpack
-from panelreach.llm.words import hash_words, inside, slices, text_bytes, windows
+from panelreach.llm.words import hash_words, inside, mix, slices, text_bytes, windows
 from panelreach.sources.tables import table_path
 
 WINDOW = 50
@@ -33,6 +33,11 @@ def _groups(sorted_values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], sorted_values[1:] != sorted_values[:-1]))) if len(sorted_values) else np.zeros(0, np.int64)
 
 
+def _bucket_of_ids(ids: np.ndarray, buckets: int) -> np.ndarray:
+    """For what is known to recur: it needs no partner, so a frequent passage is spread over all buckets."""
+    return bucket_of(mix(ids.astype(np.uint64)), buckets)
+
+
 def _packed_rows(buckets: int, columns: dict[str, list[bytes]]) -> pa.RecordBatch:
     names = [x.split()[0] for x in _PACKED.split(", ")[1:]]
     arrays = [pa.array(columns.get(n, [None] * buckets), pa.binary()) for n in names]
@@ -66,7 +71,7 @@ def _blocks_and_probes(size: int, buckets: int):
                 packed = pack(bucket_of(probes, buckets), buckets, probes=probes.astype(np.uint32))
                 single = ~shared
                 packed |= pack(bucket_of(key[single], buckets), buckets, hashes=key[single].astype(np.uint32), ids=owner[single], places=number[single].astype(np.int32))
-                packed |= pack(bucket_of(key[shared], buckets), buckets, known_ids=owner[shared], known_places=number[shared].astype(np.int32))
+                packed |= pack(_bucket_of_ids(owner[shared], buckets), buckets, known_ids=owner[shared], known_places=number[shared].astype(np.int32))
                 yield _packed_rows(buckets, packed)
 
     return run
@@ -115,9 +120,9 @@ def _windows_at_blocks(window: int, size: int, buckets: int):
                 begin = _groups(runs[order])
                 least = np.empty(len(runs), np.int64)
                 least[order] = np.repeat(np.minimum.reduceat(ids[order], begin), np.diff(np.append(begin, len(runs))))
-                known, bucket = ids > least, bucket_of(runs, buckets)
-                packed = pack(bucket[~known], buckets, hashes=runs[~known], ids=ids[~known], places=places[~known])
-                yield _packed_rows(buckets, packed | pack(bucket[known], buckets, known_ids=ids[known], known_places=places[known]))
+                known = ids > least
+                packed = pack(bucket_of(runs[~known], buckets), buckets, hashes=runs[~known], ids=ids[~known], places=places[~known])
+                yield _packed_rows(buckets, packed | pack(_bucket_of_ids(ids[known], buckets), buckets, known_ids=ids[known], known_places=places[known]))
 
     return run
 

@@ -3,8 +3,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from panelreach.llm import repeats
 from panelreach.llm.repeats import remove_repeats
 
 
@@ -46,3 +48,11 @@ def test_same_as_comparing_every_window(spark):
 def test_nothing_to_compare(spark, rows):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [tuple(r) for r in got] == [(i, 0, 0, "") for i, _ in rows]
+
+
+def test_a_frequent_passage_is_spread_over_the_buckets():
+    text = " ".join(f"w{k}" for k in range(50))
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(1000), pa.int64()), "text": [text] * 1000, "places": pa.array([[0, 1]] * 1000, pa.list_(pa.int32()))})
+    for step in (repeats._windows_at_blocks(50, 25, 16), repeats._blocks_and_probes(25, 16)):
+        counts = [len(x or b"") // 8 for rows in step(iter([batch])) for x in rows.column("known_ids").to_pylist()]
+        assert sum(counts) >= 999 and max(counts) < sum(counts) / 4
