@@ -1,7 +1,7 @@
 """Web archives (WARC): writes pages as records and reads archives back, past damaged stretches.
 
-Writing is plain DataFrame work: every record is a string, and files hold at most PAGES_PER_FILE of them, so
-that one file fits into a task. Of pages with the same content only the one with the largest id is stored
+Writing is plain DataFrame work: every record is a string, and files hold about FILE_BYTES at most, so that one
+file fits into a task; only a longer page has a larger file, of its own. Of pages with the same content only the one with the largest id is stored
 in full, as a `response`; the others are `revisit` records that name it.
 
 The reader checks each record: version line, headers, length, the line ends that follow, and the payload's
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from panelreach.session import fresh_dir, materialize
 from panelreach.sources.tables import table_path
 
-PAGES_PER_FILE = 3000
+FILE_BYTES = 128 << 20
+#: Pages are written by size; a file holds so many that even the longest of them keep to FILE_BYTES.
+PAGES_PER_FILE = (3000, 128, 1)
 LINE = "\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -80,7 +82,15 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
     ]
     record = F.concat(F.concat_ws(LINE, *headers), F.lit(LINE * 2), block, F.lit(LINE))
-    rows.select(record.alias("value")).write.option("lineSep", LINE).option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    address_size = F.coalesce(F.octet_length("url"), F.lit(0))
+    longest, least = pages.agg(F.max(F.coalesce(F.octet_length("html"), F.lit(0)) + address_size)).first()[0] or 0, 0
+    length = F.when(revisit, 0).otherwise(size) + address_size
+    for most in PAGES_PER_FILE:
+        if least <= longest:
+            limit = FILE_BYTES // most if most > 1 else longest + 1
+            some = rows.where((length >= least) & (length < limit)) if least or limit <= longest else rows
+            some.select(record.alias("value")).write.mode("append").option("lineSep", LINE).option("maxRecordsPerFile", most).text(path)
+            least = limit
 
 
 class Record(NamedTuple):
