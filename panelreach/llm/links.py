@@ -1,31 +1,66 @@
-"""Connected components of links between rows, as DataFrame joins; nothing is gathered in one place."""
+"""Connected components of links between rows; nothing is gathered in one place."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelreach.session import materialize
 
+HELD = 1 << 20
+
+
+def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links a[k] - b[k], every node but the smallest of each connected part, and that smallest one."""
+    nodes, number = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = number[: len(a)], number[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        high, low = np.maximum(root[a], root[b]), np.minimum(root[a], root[b])
+        if (high == low).all():
+            break
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    child = root != np.arange(len(nodes))
+    return nodes[child], nodes[root[child]]
+
+
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One forest for the links of a task, put together piece by piece."""
+    u, v = np.zeros((2, 0), np.int64)
+    fresh = 0
+    for batch in batches:
+        u, v = (np.concatenate((x, batch.column(n).to_numpy())) for x, n in ((u, "u"), (v, "v")))
+        fresh += batch.num_rows
+        if fresh >= max(HELD, len(u) // 2):
+            (u, v), fresh = forest(u, v), 0
+    u, v = forest(u, v)
+    for low in range(0, len(u), HELD):
+        yield pa.RecordBatch.from_arrays([pa.array(x[low : low + HELD]) for x in (u, v)], ["u", "v"])
+
 
 def components(links: DataFrame) -> DataFrame:
     """For every id in links (a, b): node, component (the smallest id that it is linked to, through others too).
 
-    Alternates two steps until nothing changes: every node hands its larger neighbours, then its smaller
-    ones, to the smallest id that it knows. The number of links never grows, and the rounds follow the
-    logarithm of the longest chain. A node with very many neighbours is an aggregate and a join key, which
-    Spark splits.
+    Every link points from its larger id to its smaller one. Two steps alternate until each node points at the
+    smallest of its component. First, links are dealt out by their larger id and each task joins what hangs
+    together there. Then every node points past its parent to its parent's parent, which halves the longest chain.
+    A node to which very many others point is only a join key, which Spark splits.
     """
-    edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    state = None
+    pairs = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e"))
-        edges = materialize(small.select("e.*").where("u <> v").distinct())
-        before, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
+        trees = materialize(pairs.repartition("u").mapInArrow(_forests, "u long, v long"))
+        parents = trees.groupBy("u").agg(F.min("v").alias("v"), F.max("v").alias("most"))
+        # Done when nodes have one parent each and no parent has one itself.
+        longer = trees.join(parents.select(F.col("u").alias("v")), "v", "left_semi").select("u")
+        if parents.where("v < most").select("u").union(longer).isEmpty():
             break
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        up = parents.select(F.col("u").alias("v"), F.col("v").alias("higher"))
+        pairs = trees.join(up, "v", "left").select("u", F.coalesce("higher", "v").alias("v"))
+    roots = trees.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return parents.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
