@@ -47,6 +47,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds.astype(np.int64) - bounds[0]
 
 
+def blanks(data: np.ndarray) -> np.ndarray:
+    """Which bytes part words."""
+    return _SPACE[data]
+
+
 def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every character of scripts without spaces: Chinese, Japanese, Thai, Lao, Burmese, Khmer."""
     lead = np.flatnonzero(data >= 0xE0)
