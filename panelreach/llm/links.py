@@ -64,3 +64,16 @@ def components(links: DataFrame) -> DataFrame:
         pairs = trees.join(up, "v", "left").select("u", F.coalesce("higher", "v").alias("v"))
     roots = trees.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return parents.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def merge_components(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (as `components` returns them) after more links (a, b) between their nodes or new ones.
+
+    Only links between different components are followed, so each further search sees less.
+    """
+    for end in ("a", "b"):
+        links = links.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end, "left")
+    ends = [F.coalesce(f"part_{end}", end).alias(end) for end in ("a", "b")]
+    joined = components(links.select(*ends)).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    both = parts.join(joined, "component", "full")
+    return materialize(both.select(F.coalesce("node", "component").alias("node"), F.coalesce("whole", "component").alias("component")))

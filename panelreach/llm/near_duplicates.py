@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelreach.llm.links import components
+from panelreach.llm.links import components, merge_components
 from panelreach.llm.words import PIECE, hash_words, mix, slices, text_bytes, windows
 from panelreach.session import materialize
 from panelreach.sources.tables import table_path
@@ -229,34 +229,38 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         signed_pairs = pairs.distinct().join(heads.toDF("b", "bands_b"), "b").join(heads.toDF("a", "bands_a"), "a")
         return signed_pairs.mapInArrow(_survivors, "a long, b long")
 
-    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The members of shared bands with the groups that links make, and the bands that still join several."""
-        rows = materialize(met.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    def grouped(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of shared bands with their groups, and the bands that still join several."""
+        rows = materialize(met.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
         several = F.min("component") < F.max("component")
         chance = F.xxhash64("node", "band")
         return rows, rows.groupBy("band").agg(several.alias("several"), F.min(F.struct(chance, "node", "component")).alias("one")).where("several")
 
-    links = confirmed(surviving(met.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b"))))
+    # Copies need no links: they take the group of their head. Only the sets of a repeated id are linked here.
+    sets_of_one = members.groupBy("doc_id").agg(F.min("head").alias("a"), F.max("head").alias("most")).where("a < most").select("doc_id", "a")
+    repeated = members.join(sets_of_one, "doc_id").select("a", F.col("head").alias("b"))
+    star = met.where("node > least").select(F.col("least").alias("a"), F.col("node").alias("b"))
+    parts = components(confirmed(surviving(star)).unionByName(repeated))
     # What the smallest id of a band doesn't join may be joined by another member, a random one for each band.
-    rows, open_bands = grouped(links)
+    rows, open_bands = grouped(parts)
     apart = rows.join(open_bands, "band").where("component <> one.component").select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b"))
-    links = links.unionByName(confirmed(surviving(apart)))
+    parts = merge_components(parts, confirmed(surviving(apart)))
 
     # Bands that join several groups even so: all their members meet, in blocks of bounded size.
-    rows, open_bands = grouped(links)
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    rows, open_bands = grouped(parts)
+    shares = F.ceil(F.col("size") / BLOCK).cast("int")
     blocks = (
         rows.where("size > 2").join(open_bands, "band", "left_semi")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("part", F.pmod(F.xxhash64("node"), shares).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), shares - 1)))
         .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "component")
         .join(heads.join(shingles.mapInArrow(_more_minima, "node long, more binary"), "node"), "node")
         .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
     )
-    more = confirmed(blocks.mapInArrow(_across_groups, "a long, b long"))
+    parts = merge_components(parts, confirmed(blocks.mapInArrow(_across_groups, "a long, b long")))
 
-    linked = components(links.unionByName(more).unionByName(members.select(F.col("head").alias("a"), F.col("doc_id").alias("b"))))
-    out = signed.select("doc_id", "n_shingles").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    groups = members.join(parts.withColumnRenamed("node", "head"), "head", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "head")).alias("component"))
+    out = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
     out = out.withColumn("component_id", F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelreach.llm.buckets import bucket_count, bucket_of, pack, unpack
-from panelreach.llm.links import components
+from panelreach.llm.links import components, merge_components
 from panelreach.llm.near_duplicates import shingle_sets
 from panelreach.llm.words import mix, slices
 from panelreach.session import materialize
@@ -283,14 +283,7 @@ def shingle_links(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             rank = F.struct("apart", "a", "b")
             ends = pairs.select("apart", "a", "b", F.explode(F.array("part_a", "part_b")).alias("component"))
             pairs = ends.groupBy("component").agg(F.min(rank).alias("x")).select("x.a", "x.b")
-        links = confirmed(pairs.select("a", "b").distinct())
-        # Parts become nodes, so the next search for components only sees what is new.
-        part_of = members.select("node", "component")
-        for end in ("a", "b"):
-            links = links.join(part_of.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}")), end)
-        joined = components(links.select(F.col("part_a").alias("a"), F.col("part_b").alias("b")))
-        merged = part_of.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
-        parts = merged.select("node", F.coalesce("whole", "component").alias("component"))
+        parts = merge_components(parts, confirmed(pairs.select("a", "b").distinct()))
 
     # The smallest doc_id of each component, and back to all rows with the same set.
     linked = heads.select("node", "doc_id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
