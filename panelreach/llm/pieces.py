@@ -9,7 +9,8 @@ For a unigram model a piece costs its negative score. A byte-pair model has no c
 decide which pieces may follow each other. There, going from one piece to the next costs nothing if merging
 the two pieces' characters gives exactly these two, and is impossible otherwise; one path is left.
 
-No piece goes on past the end of a word in most models. Then words are encoded one by one and remembered.
+In most models no piece goes on past the end of a word, and none holds letters and other characters. Then the text
+is parted there, and each part is encoded by itself and remembered.
 
 Cases: null and empty texts have no pieces. Text that holds the space marker itself is decoded with a space.
 """
@@ -33,7 +34,10 @@ from panelreach.sources.tables import table_path
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 REMEMBERED = 500_000
-_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: Ways to part a text where no piece goes on: letters from other characters, or only words. The first that cuts no piece counts.
+_DIGITS = r"\d_²³¹¼-¾"
+_LETTERS, _OTHERS = rf"[^\W{_DIGITS}]+", rf"(?:[^\w{MARK}]|[{_DIGITS}])+"
+_PARTS = [re.compile(x) for x in (f"{MARK}*(?:{_LETTERS}|{_OTHERS})|{MARK}+", f"{MARK}*[^{MARK}]+|{MARK}+")]
 
 
 class PieceCoder:
@@ -65,16 +69,18 @@ class PieceCoder:
                 self.unknown = number if piece.type == kinds.UNKNOWN else self.unknown
         self.falls_back = all(self.bytes)
         self.longest = max(map(len, self.numbers), default=1)
-        self.by_word = not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.numbers)
+        self.parts = next((p for p in _PARTS if all(len(p.findall(piece)) == 1 for piece in self.numbers)), None)
+        #: Parts met lately, and those met before them; frequent ones move over when the older half is dropped.
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.ranks = {piece: -score for piece, score in self.scores.items() if len(piece) > 1}
         self.last: dict[str, tuple[float, str, str]] = {}
         if self.merges:
             self.last = {piece: merge for piece in self.scores if (merge := self.last_merge(piece))}
-        #: The length of the longest piece for each three characters that pieces start with.
+        #: The length of the longest piece for each four characters that pieces start with.
         self.reach: dict[str, int] = {}
         for piece in self.last:
-            self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 2))
+            self.reach[piece[:4]] = max(len(piece), self.reach.get(piece[:4], 3))
         self.may_follow = lru_cache(REMEMBERED // 2)(self.may_follow)
 
     def last_merge(self, piece: str) -> tuple[float, str, str] | None:
@@ -109,7 +115,7 @@ class PieceCoder:
         scores, last, may_follow, longest, size = self.scores, self.last, self.may_follow, self.reach, len(text)
         path, at, reach, before, closed = [], 0, self.longest, None, set()
         while at < size:
-            for end in range(min(size, at + min(reach, longest.get(text[at : at + 3], 2))), at, -1):
+            for end in range(min(size, at + min(reach, longest.get(text[at : at + 4], 3))), at, -1):
                 piece = text[at:end]
                 if piece in last and end not in closed and (before is None or may_follow(before, piece)):
                     break
@@ -155,16 +161,17 @@ class PieceCoder:
         if not text:
             return []
         text = self.prefix + text.replace(" ", MARK)
-        if not self.by_word:
+        if not self.parts:
             return self.shortest_path(text)
-        words, found = self.words, _WORD.findall(text)
+        words, found = self.words, self.parts.findall(text)
         out = []
         for word in found:
             numbers = words.get(word)
             if numbers is None:
-                if len(words) >= REMEMBERED:
-                    words.clear()
-                numbers = words[word] = tuple(self.shortest_path(word))
+                if len(words) >= REMEMBERED // 2:
+                    self.older, self.words = words, {}
+                    words = self.words
+                numbers = words[word] = self.older.get(word) or tuple(self.shortest_path(word))
             out.append(numbers)
         return list(chain.from_iterable(out))
 
