@@ -15,6 +15,8 @@ import json
 
 from pyspark.sql import SparkSession
 
+from panelreach.sources.lookups import CSV_TEXT_OPTIONS
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m panelreach", description=__doc__.splitlines()[0])
@@ -35,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"panelreach {args.job}").getOrCreate()
     writer = job(spark, args.data_dir, **params).write.mode("errorifexists")
     if args.format == "csv":
-        writer.option("header", "true").csv(args.out_dir)
+        writer.options(**CSV_TEXT_OPTIONS).csv(args.out_dir)
     else:
         writer.parquet(args.out_dir)
 

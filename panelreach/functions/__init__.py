@@ -9,6 +9,7 @@ from panelreach.functions.numeric import (
     from_micro,
     household_sum,
     log_sum,
+    log_units,
     micro_units,
     exact_weight,
     probability_from_log,
@@ -30,6 +31,7 @@ __all__ = [
     "from_micro",
     "household_sum",
     "log_sum",
+    "log_units",
     "micro_units",
     "exact_weight",
     "probability_from_log",

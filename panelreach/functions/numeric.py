@@ -87,9 +87,18 @@ def probability_sum(p: Column | str) -> Column:
 LOG_UNITS = 1e12
 
 
+# 10 to this power is 0 as a double: below it, and at minus infinity, a view is certain.
+CERTAIN = -400.0
+
+
+def log_units(x: Column | str) -> Column:
+    """A log chance in whole units of 1e-12."""
+    return micro_units(F.when(_col(x) < CERTAIN, F.lit(CERTAIN)).otherwise(_col(x)), LOG_UNITS)
+
+
 def log_sum(x: Column | str) -> Column:
     """Order-independent sum of log chances; exactly 0 only when they add up to 0."""
-    return from_micro(F.sum(micro_units(x, LOG_UNITS)), LOG_UNITS)
+    return from_micro(F.sum(log_units(x)), LOG_UNITS)
 
 
 def wide_sum(units: Column | str) -> Column:

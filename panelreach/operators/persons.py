@@ -25,6 +25,7 @@ from panelreach.functions import (
     from_micro,
     household_sum,
     log_sum,
+    log_units,
     micro_units,
     probability_from_log,
     probability_sum,
@@ -96,7 +97,7 @@ def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",)
         F.max("hh_minutes").alias("_hm"),
         F.min("hh_weight").alias("_w_min"),
         F.max("hh_weight").alias("_w_max"),
-        F.sum(micro_units("log10_miss", LOG_UNITS)).alias("_log"),
+        F.sum(log_units("log10_miss")).alias("_log"),
         F.when(F.grouping_id() == cov_id, F.lit(COVIEWING_LEVEL)).otherwise(F.lit(VIEWER_LEVEL)).alias("_level"),
     )
     viewer = F.col("_level") == VIEWER_LEVEL

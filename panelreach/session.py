@@ -10,8 +10,8 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import tempfile
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """A sortable identifier for one run of a job: UTC time, then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[2:] + "-" + uuid.uuid4().hex[:8]
+    now = datetime.now(timezone.utc)
+    return now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

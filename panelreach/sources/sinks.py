@@ -1,8 +1,8 @@
 """Delivering finished reports in full.
 
 ``replace`` keeps one delivery in a stable folder that any reader can use: the new one is written aside and
-then moved in place of the old one, so a stopped run leaves the old one readable. The old one is moved to
-``<root>/_replaced``, never deleted.
+then moved in place of the old one, which is moved to ``<root>/_replaced`` and never deleted. A run that is
+stopped between these two moves leaves no stable folder; ``read_report`` then reads the old one where it is.
 
 ``deliver`` is for tables that are read while newer ones are written. Every delivery goes to a new folder ``<root>/<name>/run=<id>``; ids sort by
 time. Spark writes ``_SUCCESS`` when the write commits, and readers take the
@@ -52,15 +52,19 @@ def replace(df: DataFrame, root: str, name: str, fmt: str = "parquet", partition
     return final
 
 
-def exists(spark: SparkSession, root: str, name: str) -> bool:
-    fs, path = _fs(spark, f"{root.rstrip('/')}/{name}")
-    return fs.exists(path)
+def _standing(spark: SparkSession, root: str, name: str) -> str:
+    """Where a report is: its stable folder or, after a run stopped half-way, the one moved aside last."""
+    final = f"{root}/{name}"
+    fs, path = _fs(spark, final)
+    aside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_replaced/*/{name}")
+    replaced = [] if fs.exists(path) else [x.getPath().toString() for x in fs.globStatus(aside) or []]
+    return max(replaced, default=final)
 
 
 def read_report(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """The delivery that ``replace`` left."""
+    """The delivery that ``replace`` left, also if its last run was stopped."""
     reader = spark.read.options(**CSV_TEXT_OPTIONS) if fmt == "csv" else spark.read
-    return reader.format(fmt).load(f"{root.rstrip('/')}/{name}")
+    return reader.format(fmt).load(_standing(spark, root.rstrip("/"), name))
 
 
 def deliver(df: DataFrame, root: str, name: str, fmt: str = "parquet",

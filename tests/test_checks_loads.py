@@ -90,6 +90,25 @@ def test_merge_holds_the_latest_delivery_also_when_run_again(spark, sf001, odd_d
     assert_matches(L.tuning_merge_by_key(spark, data_dir, out_root=str(tmp_path)), data_dir, L.TUNING_MERGE_SQL)
 
 
+def test_merges_of_two_inputs_stay_apart(spark, sf0001, odd_dir):
+    for data_dir in (sf0001, odd_dir):
+        assert_matches(L.tuning_merge_by_key(spark, data_dir), data_dir, L.TUNING_MERGE_SQL)
+
+
+def test_a_stop_between_the_moves_leaves_a_report(spark, tmp_path):
+    from panelreach.sources import sinks
+
+    root = str(tmp_path)
+    for n in (1, 2):
+        sinks.replace(spark.range(n), root, "report")
+    aside = tmp_path / "_replaced" / sinks.run_id()
+    aside.mkdir()
+    (tmp_path / "report").rename(aside / "report")
+    assert read_report(spark, root, "report").count() == 2
+    sinks.replace(spark.range(4), root, "report")
+    assert read_report(spark, root, "report").count() == 4
+
+
 def test_a_later_delivery_wins_with_less_or_nothing(spark):
     from panelreach.operators.merge import merge_latest
 

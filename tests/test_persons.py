@@ -32,3 +32,14 @@ def test_person_reports_match_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", REPORTS, ids=IDS)
 def test_person_reports_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_a_certain_viewer(spark):
+    """A log chance of minus infinity or far below 0 is a sure view, also next to other items."""
+    from panelreach.operators import persons as P
+    from panelreach.schemas import PERSON_VIEWING
+
+    rows = [(1, 11, 1, float("-inf"), 5.0, 10.0, 1.0), (1, 11, 2, -0.5, 5.0, 10.0, 1.0), (1, 12, 1, -5000.0, 5.0, 10.0, 1.0)]
+    persons = spark.createDataFrame(rows, PERSON_VIEWING).selectExpr("*", "'n' as node")
+    assert [r.p for r in P.person_probability(persons).collect()] == [1.0, 1.0]
+    assert [r.vpvh for r in P.median_entries(persons).where("vpvh > 0").collect()] == [2.0]
