@@ -5,6 +5,8 @@ from panelreach.functions.numeric import (
     NATIONAL_UNIVERSE,
     VALUE_BUCKET_OF_NULL,
     dec4,
+    exact_share,
+    exact_value,
     fixed_sum,
     from_micro,
     household_sum,
@@ -27,6 +29,8 @@ __all__ = [
     "NATIONAL_UNIVERSE",
     "VALUE_BUCKET_OF_NULL",
     "dec4",
+    "exact_share",
+    "exact_value",
     "fixed_sum",
     "from_micro",
     "household_sum",

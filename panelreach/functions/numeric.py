@@ -7,6 +7,8 @@ not fit yield NULL.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -110,6 +112,17 @@ def wide_sum(units: Column | str) -> Column:
     return F.sum(_col(units).cast("decimal(20,0)"))
 
 
+def exact_share(times: Column | str, units: Column | str, rows: Column | str) -> Column:
+    """times x units / rows as a decimal with twelve places, so that sums of such means stay exact; NULL without rows."""
+    product = _col(times).cast("decimal(13,0)") * _col(units).cast("decimal(19,0)")
+    return F.try_divide(product.cast("decimal(26,0)"), _col(rows).cast("decimal(11,0)"))
+
+
+def exact_value(units: Column | str) -> Column:
+    """A decimal sum of millionths as a decimal value."""
+    return _col(units) * F.lit(Decimal("0.000001"))
+
+
 def household_sum(x: Column | str) -> Column:
     """fixed_sum for groups that hold one household, or amounts below 9e12."""
     return from_micro(F.sum(micro_units(x)))

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, fixed_sum, from_micro, micro_units, ratio, whole, wide_sum
+from panelreach.functions import dec4, exact_share, exact_value, fixed_sum, from_micro, micro_units, ratio, whole, wide_sum
 from panelreach.operators.selection import bounded_broadcast
 
 # Slice grains: quarter hour, content item per broadcast day, content item per quarter hour.
@@ -45,8 +45,9 @@ def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
 
     ``first`` is true on a household's first slice in the node, ``first_of_all``
     on its first one anywhere. Every row counts, repeats included; ``row_secs``
-    sums seconds x the row's own volume factor.
+    sums seconds x the row's own volume factor. If the rows have a depth, its smallest is kept.
     """
+    depth = [F.min("depth").alias("min_depth")] if "depth" in viewing.columns else []
     sums = viewing.groupBy("node", *grain, "hh_id").agg(
         F.sum("seconds").alias("secs"),
         F.sum(micro_units("adj_reach_factor")).alias("rf_sum"),
@@ -55,6 +56,7 @@ def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
         F.count("adj_volume_factor").alias("vf_rows"),
         F.min("network_id").alias("min_network_id"),
         F.sum(micro_units(F.col("seconds") * F.col("adj_volume_factor"))).alias("row_secs"),
+        *depth,
     )
     # Both windows need the same sort, within one household.
     in_node = Window.partitionBy("hh_id", "node").orderBy(*grain)
@@ -66,27 +68,32 @@ def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
 def _slices(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per (node, slice): hhs counts the households, reach and selection_reach those whose first slice it is."""
     # Factors project a slice to the population, which fits in a long; only totals over slices have no bound.
+    depth = [F.min("min_depth").alias("min_depth")] if "min_depth" in hh_slices.columns else []
     g = hh_slices.groupBy("node", *grain).agg(
         F.sum("secs").alias("secs"),
         F.count(F.lit(1)).alias("hhs"),
-        ratio(from_micro(F.sum("rf_sum")), F.sum("rf_rows")).alias("rf"),
-        ratio(from_micro(F.sum("vf_sum")), F.sum("vf_rows")).alias("vf"),
+        *[F.sum(x).alias(x) for x in ("rf_sum", "rf_rows", "vf_sum", "vf_rows")],
+        *depth,
         F.min("min_network_id").alias("min_network_id"),
         wide_sum("row_secs").alias("row_secs"),
         F.count_if("first").alias("reach"),
         F.count_if("first_of_all").alias("selection_reach"),
     )
+    rf, vf = (ratio(from_micro(f"{x}_sum"), f"{x}_rows") for x in ("rf", "vf"))
     return g.select(
-        "node", *grain, "secs", "hhs", "rf", "vf",
-        (F.col("hhs") * F.col("rf")).alias("proj_hhs"),
-        (F.col("secs") * F.col("vf")).alias("proj_secs"),
-        "min_network_id", "row_secs", "reach", "selection_reach",
+        "node", *grain, "secs", "hhs", rf.alias("rf"), vf.alias("vf"),
+        (F.col("hhs") * rf).alias("proj_hhs"),
+        (F.col("secs") * vf).alias("proj_secs"),
+        "min_network_id", *(["min_depth"] if depth else []),
+        exact_share("hhs", "rf_sum", "rf_rows").alias("hh_units"),
+        exact_share("secs", "vf_sum", "vf_rows").alias("sec_units"),
+        "row_secs", "reach", "selection_reach",
     )
 
 
 def slice_stats(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     """Per (node, slice): secs, hhs (distinct households), row means rf and vf, and their products."""
-    return _slices(hh_slices, grain).drop("row_secs", "reach", "selection_reach")
+    return _slices(hh_slices, grain).drop("hh_units", "sec_units", "row_secs", "reach", "selection_reach")
 
 
 def with_min_depth(stats: DataFrame, min_depth: DataFrame) -> DataFrame:
@@ -94,22 +101,23 @@ def with_min_depth(stats: DataFrame, min_depth: DataFrame) -> DataFrame:
     return stats.join(bounded_broadcast(min_depth), "node", "left")
 
 
-def _wafs(num: str, sum_hhs: str) -> list:
-    """waf_early = dec4(num / sum_hhs) rounds after dividing; waf_late = dec4(num) / sum_hhs rounds the numerator."""
+def _wafs() -> list:
+    """num is the sum of projected households, exact and to four places.
+
+    waf_early = dec4(sum / sum_hhs) rounds after dividing; waf_late = num / sum_hhs rounds the numerator.
+    """
+    num = exact_value("hh_units")
     return [
-        dec4(ratio(from_micro(num), sum_hhs)).alias("waf_early"),
-        ratio(dec4(from_micro(num)).cast("double"), sum_hhs).alias("waf_late"),
+        dec4(num).alias("num"),
+        dec4(F.try_divide(num, F.col("sum_hhs").cast("decimal(20,0)"))).alias("waf_early"),
+        ratio(dec4(num).cast("double"), "sum_hhs").alias("waf_late"),
     ]
 
 
 def node_weighting(slices: DataFrame) -> DataFrame:
-    """Per node from slice rows: num = sum(hhs x rf), sum_hhs, summed projected seconds and both WAFs."""
-    g = slices.groupBy("node").agg(
-        wide_sum(micro_units("proj_hhs")).alias("num"),
-        F.sum("hhs").alias("sum_hhs"),
-        fixed_sum("proj_secs").alias("proj_secs"),
-    )
-    return g.select("node", "num", "sum_hhs", "proj_secs", *_wafs("num", "sum_hhs"))
+    """Per node from slices (node, hhs, and rf_sum and rf_rows in millionths): sum_hhs, num and both WAFs."""
+    g = slices.groupBy("node").agg(F.sum(exact_share("hhs", "rf_sum", "rf_rows")).alias("hh_units"), F.sum("hhs").alias("sum_hhs"))
+    return g.select("node", "sum_hhs", *_wafs())
 
 
 def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
@@ -119,27 +127,31 @@ def node_totals(hh_slices: DataFrame, grain: Sequence[str]) -> DataFrame:
     whole selection.
     """
     g = _slices(hh_slices, grain).groupBy("node").agg(
-        wide_sum(micro_units("proj_hhs")).alias("num"),
+        F.sum("hh_units").alias("hh_units"),
         F.sum("hhs").alias("sum_hhs"),
-        fixed_sum("proj_secs").alias("proj_secs"),
+        exact_value(F.sum("sec_units")).alias("proj_secs"),
         F.sum("reach").alias("reach"),
         F.sum("selection_reach").alias("selection_reach"),
         from_micro(F.sum("row_secs")).alias("row_secs"),
     )
-    return g.select("node", "reach", "selection_reach", "proj_secs", "row_secs", "sum_hhs", *_wafs("num", "sum_hhs"))
+    return g.select("node", "reach", "selection_reach", "proj_secs", "row_secs", "sum_hhs", *_wafs())
 
 
 def project(totals: DataFrame, rounding: str = "late") -> DataFrame:
     """Node rows of node_totals as reach, waf, proj_households = dec4(reach x waf) and proj_minutes."""
     if rounding not in ("late", "early"):
         raise ValueError("rounding is 'late' or 'early'")
-    waf = F.col("waf_late") if rounding == "late" else F.col("waf_early")
+    if rounding == "early":
+        waf, households = F.col("waf_early"), F.col("reach") * F.col("waf_early")
+    else:
+        product = F.col("reach").cast("decimal(12,0)") * F.col("num").cast("decimal(24,4)")
+        waf, households = F.col("waf_late"), F.try_divide(product.cast("decimal(26,4)"), F.col("sum_hhs").cast("decimal(18,0)"))
     return totals.select(
         "node",
         "reach",
         waf.alias("waf"),
-        dec4(F.col("reach") * waf).alias("proj_households"),
-        whole(ratio("proj_secs", F.lit(60.0))).alias("proj_minutes"),
+        dec4(households).alias("proj_households"),
+        whole(F.try_divide(F.col("proj_secs"), F.lit(60))).alias("proj_minutes"),
     )
 
 

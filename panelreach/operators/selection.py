@@ -88,10 +88,15 @@ def node_keys(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataF
     return F.broadcast(keys) if counts.n <= BROADCAST_MAX_ROWS else keys
 
 
-def keyed_bridge(hierarchy: DataFrame, keys: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
-    """(content_id, node) pairs of the selection with ``node`` holding the label's key."""
-    return (node_bridge(hierarchy, nodes).join(keys, "node")
-            .select("content_id", F.col("node_key").alias("node")))
+def keyed_bridge(hierarchy: DataFrame, keys: DataFrame, nodes: Sequence[str] | None = None, depth: bool = False) -> DataFrame:
+    """(content_id, node) pairs of the selection with ``node`` holding the label's key.
+
+    depth: with the smallest depth among the rows that link the two.
+    """
+    bridge = node_bridge(hierarchy, nodes)
+    if depth:
+        bridge = select_nodes(hierarchy, nodes).groupBy("content_id", "node").agg(F.min("depth").alias("depth"))
+    return bridge.join(keys, "node").select("content_id", F.col("node_key").alias("node"), *(["depth"] if depth else []))
 
 
 def with_labels(df: DataFrame, keys: DataFrame) -> DataFrame:

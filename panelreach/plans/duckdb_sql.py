@@ -27,6 +27,17 @@ def avg_ex(x: str) -> str:
     return f"{sum_ex(x)} / NULLIF(count({x}), 0)"
 
 
+def units(times: str, factor: str) -> str:
+    """times x the mean of a factor's non-NULL values in units of 1e-18, as a whole number."""
+    return f"(CAST({times} AS HUGEINT) * sum({micro(factor)}) * 1000000000000 // NULLIF(count({factor}), 0))"
+
+
+def r4_units(x: str) -> str:
+    """A sum of such units as a decimal with four places, rounded half-up; the last few units are noise of the divisions."""
+    q = f"(({x} + 50000005000000) // 100000000000000)"
+    return f"CAST(CAST({q} // 10000 AS VARCHAR) || '.' || lpad(CAST({q} % 10000 AS VARCHAR), 4, '0') AS DECIMAL(38,4))"
+
+
 def trunc_long(x: str) -> str:
     return f"CAST(trunc({x}) AS BIGINT)"
 

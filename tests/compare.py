@@ -5,14 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map",
           "tuning_restatements", "dayparts"]
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root.rstrip("/")
+
+
 def duck(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:

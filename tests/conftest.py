@@ -12,14 +12,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map"]
-
+from tests.compare import data_root
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root.rstrip("/")
+TABLES = ["tuning", "person_viewing", "hierarchy", "series", "networks", "platform_audience", "platform_map"]
 
 
 @pytest.fixture(scope="session")
