@@ -78,7 +78,7 @@ COVIEWING_LEVEL, VIEWER_LEVEL = 1, 2
 
 
 def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",),
-                   viewer_keys: Sequence[str] = ("node",)) -> DataFrame:
+                   viewer_keys: Sequence[str] = ("node",), pooled: bool = False) -> DataFrame:
     """Both median inputs from one pass over the person rows.
 
     A grouping-sets aggregate yields (coviewing_keys, household, item) rows
@@ -87,10 +87,12 @@ def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",)
     second up to viewer entries per household (vpvh, min of the persons' max
     weights). ``_level`` tells them apart (COVIEWING_LEVEL, VIEWER_LEVEL);
     columns a level does not group by are NULL on its rows. Per node both
-    kinds keep the node; over a whole selection viewers drop it.
+    kinds keep the node; over a whole selection viewers drop it. pooled: viewers
+    per household over all nodes come along, without a node.
     """
     cols = list(dict.fromkeys([*coviewing_keys, *viewer_keys, "hh_id", "content_id", "person_id"]))
     sets = [[*coviewing_keys, "hh_id", "content_id"], [*viewer_keys, "hh_id", "person_id"]]
+    sets += [["hh_id", "person_id"]] if pooled else []
     cov_id = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in sets[0])
     first = persons.groupingSets(sets, *cols).agg(
         F.sum(micro_units("model_minutes")).alias("_mm"),

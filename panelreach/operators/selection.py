@@ -68,6 +68,15 @@ def in_selection(rows: DataFrame, content: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(content), "content_id", "left_semi")
 
 
+#: Key of the whole selection where it is treated like a node; keys of labels are even.
+SELECTION = 1
+
+
+def whole_selection(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
+    """Bridge rows of the selection as a node of its own, which holds each selected content item once."""
+    return selected_content(hierarchy, nodes).withColumn("node", F.lit(SELECTION).cast("bigint"))
+
+
 def node_keys(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataFrame:
     """Selected labels with a bigint key each: (node, node_key).
 
@@ -80,10 +89,10 @@ def node_keys(hierarchy: DataFrame, nodes: Sequence[str] | None = None) -> DataF
     it is within the bound.
     """
     labels = select_nodes(hierarchy, nodes).select("node").distinct()
-    hashed = labels.withColumn("node_key", F.xxhash64("node"))
+    hashed = labels.withColumn("node_key", F.xxhash64("node").bitwiseAND(F.lit(-2)))
     counts = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("node_key").alias("k")).first()
     keys = hashed if counts.n == counts.k else labels.withColumn(
-        "node_key", F.dense_rank().over(Window.orderBy("node")).cast("bigint"))
+        "node_key", 2 * F.dense_rank().over(Window.orderBy("node")).cast("bigint"))
     # The same job counted the labels, so the broadcast decision needs no further job.
     return F.broadcast(keys) if counts.n <= BROADCAST_MAX_ROWS else keys
 

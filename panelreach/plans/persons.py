@@ -10,17 +10,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelreach.functions import dec4, fixed_sum, ratio, whole
+from panelreach.functions import dec4, ratio, whole
 from panelreach.operators import households as H
 from panelreach.operators import persons as P
 from panelreach.operators.reports import append_total, project_labelled
 from panelreach.operators.selection import (
+    SELECTION,
     bounded_broadcast,
     by_node,
     in_selection,
     keyed_bridge,
     node_keys,
     selected_content,
+    whole_selection,
     with_labels,
 )
 from panelreach.operators.weighted import approx_weighted_median, running_weight, weighted_median
@@ -69,9 +71,18 @@ def medians(entries: DataFrame, by: str) -> DataFrame:
     return both.where("cvf is not null and vpvh is not null")
 
 
-def node_medians(persons_by_node: DataFrame) -> DataFrame:
-    """Per node: weighted medians of CVF (per household and item) and VPVH (per household)."""
-    return medians(P.median_entries(persons_by_node), "node")
+def node_medians(persons_by_node: DataFrame, pooled: bool = False) -> DataFrame:
+    """Per node: weighted medians of CVF (per household and item) and VPVH (per household).
+
+    pooled: one more row, SELECTION, for all nodes together, in which content counts once for each node that holds it.
+    """
+    entries = P.median_entries(persons_by_node, pooled=pooled)
+    if pooled:
+        # Co-viewing entries belong to their node and to the pool; viewers of the pool have no node.
+        whole_pool = F.lit(SELECTION).cast("bigint")
+        both = F.when(F.col("_level") == P.COVIEWING_LEVEL, F.array("node", whole_pool)).otherwise(F.array(F.coalesce("node", whole_pool)))
+        entries = entries.withColumn("node", F.explode(both))
+    return medians(entries, "node")
 
 
 def _viewers(persons: DataFrame) -> DataFrame:
@@ -208,42 +219,27 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         raise ValueError("total is None, 'per_node' or 'deduplicated'")
     keys = node_keys(hierarchy, nodes)
     bridge = keyed_bridge(hierarchy, keys, nodes)
+    if total == DEDUPLICATED:
+        # The selection is one more node, so its figures come out of the same pass over each feed.
+        bridge = bridge.unionByName(whole_selection(hierarchy, nodes))
     viewing = by_node(H.by_household(tuning), bridge)
-
-    def node_level() -> DataFrame:
-        # One small row per node, written once: it feeds the node rows and the totals.
-        return materialize(H.node_totals(H.household_slices(viewing, grain), grain))
-
-    def selection_level() -> DataFrame | None:
-        if total is None:
-            return None
-        return medians(selection_entries(selection_persons(person_viewing, hierarchy, nodes, keys, (total,))), "mode")
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        parts = [pool.submit(contextvars.copy_context().run, node_level),
-                 pool.submit(contextvars.copy_context().run, node_medians, by_node(person_viewing, bridge)),
-                 pool.submit(contextvars.copy_context().run, selection_level)]
-        totals, by_label, overall = (f.result() for f in parts)
-    projection = H.project(totals, "late")
-    rows = with_labels(P.apply_person_factors(projection, by_label), keys)
+    # One small row per node each, written once: they feed the node rows and the totals.
+    totals, factors = _both(
+        lambda: materialize(H.node_totals(H.household_slices(viewing, grain), grain)),
+        lambda: materialize(node_medians(by_node(person_viewing, bridge), pooled=total == PER_NODE)))
+    of_nodes, of_selection = F.col("node") != SELECTION, F.col("node") == SELECTION
+    projection = H.project(totals.where(of_nodes), "late")
+    rows = with_labels(P.apply_person_factors(projection, factors), keys)
     if total is None:
         return rows
     factor = H.selection_factor(
         projection if grain == H.INTERVAL
-        else H.node_projection(H.household_slices(viewing, H.INTERVAL), H.INTERVAL, "late"))
-    if total == PER_NODE:
-        households = totals.select(
-            "node", whole(ratio("row_secs", F.lit(60.0))).alias("proj_minutes"), "reach")
-    else:
-        once = in_selection(tuning, selected_content(hierarchy, nodes))
-        households = once.agg(
-            whole(ratio(fixed_sum(F.col("seconds") * F.col("adj_volume_factor")), F.lit(60.0))).alias("proj_minutes"),
-            F.count_distinct("hh_id").alias("reach"),
-            F.count(F.lit(1)).alias("_rows"),
-        ).where(F.col("_rows") > 0)
+        else H.node_projection(H.household_slices(viewing, H.INTERVAL), H.INTERVAL, "late").where(of_nodes))
+    households = totals.where(of_nodes if total == PER_NODE else of_selection).select(
+        whole(ratio("row_secs", F.lit(60.0))).alias("proj_minutes"), "reach")
     p1 = project_labelled(households.crossJoin(factor), "P1", {
         "proj_minutes": "proj_minutes", "proj_households": dec4(F.col("reach") * F.col("factor"))})
-    return append_total(rows, P.apply_person_factors(p1, overall.drop("mode"), on=None))
+    return append_total(rows, P.apply_person_factors(p1, factors.where(of_selection).drop("node"), on=None))
 
 
 def _inputs(spark: SparkSession, data_dir: str):

@@ -70,3 +70,23 @@ def test_audience_window_reaches_the_scan(spark, sf0001):
 def test_catalogue_joins_are_broadcast(spark, sf0001):
     names = [name for name, _ in _executed(HP.node_raw_reach(spark, sf0001))]
     assert "BroadcastHashJoinExec" in names and "SortMergeJoinExec" not in names
+
+
+@pytest.mark.parametrize("total", ["per_node", "deduplicated"])
+def test_total_reports_scan_each_feed_once(spark, sf0001, monkeypatch, total):
+    from panelreach.operators import weighted
+    from panelreach.plans import persons
+    from panelreach.session import materialize
+
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(persons, "materialize", noted)
+    monkeypatch.setattr(weighted, "materialize", noted)
+    report = getattr(persons, f"person_audience_total_{total}")(spark, sf0001)
+    plans.append(report._jdf.queryExecution().executedPlan().toString())
+    for feed in ("tuning", "person_viewing"):
+        assert sum(plan.split("+- == Initial Plan ==")[0].count(f"/{feed}.parquet") for plan in plans) == 1, feed
