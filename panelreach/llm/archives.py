@@ -30,6 +30,8 @@ from panelreach.sources.tables import table_path
 FILE_BYTES = 128 << 20
 #: Pages are written by size; a file holds so many that even the longest of them keep to FILE_BYTES.
 PAGES_PER_FILE = (3000, 128, 1)
+#: Bytes of a compressed member that are read at once.
+PIECE = 1 << 14
 LINE = "\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -136,12 +138,15 @@ def _record_at(data: bytes, start: int) -> Record | str:
 
 def _member_at(data: bytes, start: int) -> tuple[int, bytes] | str:
     """The end and content of the compressed member that starts here, or which check it fails."""
-    reader = zlib.decompressobj(31)
+    reader, parts, at = zlib.decompressobj(31), [], start
     try:
-        content = reader.decompress(memoryview(data)[start:])
+        # In pieces, since the reader copies what it doesn't need.
+        while not reader.eof and at < len(data):
+            parts.append(reader.decompress(data[at : at + PIECE]))
+            at += PIECE
     except zlib.error as error:
         return str(error)
-    return (len(data) - len(reader.unused_data), content) if reader.eof else "member has no end"
+    return (min(at, len(data)) - len(reader.unused_data), b"".join(parts)) if reader.eof else "member has no end"
 
 
 def salvage(data: bytes) -> Iterator[Record | Gap]:
@@ -219,5 +224,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives all pages and lists what the archives hold."""
     path = fresh_dir(spark, "archives")
     write_archives(spark.read.parquet(table_path(data_dir, "pages")), path, "2017-11-05T00:00:00Z")
-    records = read_archives(spark, path).where("gap is null")
+    # The archives were written just now, so a stretch that can't be read is an error and not a loss to pass over.
+    lost = F.raise_error(F.concat_ws(" ", F.lit("unreadable:"), "path", "start", "gap")).cast("boolean")
+    records = read_archives(spark, path).where(F.when(F.col("gap").isNotNull(), lost).otherwise(F.lit(True)))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

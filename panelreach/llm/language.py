@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelreach.llm.samples import held_out, labelled_sample
 from panelreach.llm.words import PIECE, slices, text_bytes
@@ -138,7 +139,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id and text of every row, with lang_pred (a learnt language or `und`) and lang_score from 0 to 1."""
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    return rows.mapInArrow(_predict(model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, lang_pred string, lang_score double")
+    return rows.mapInArrow(_predict(model), StructType([docs.schema["doc_id"]]).add("text", "string").add("lang_pred", "string").add("lang_score", "double"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

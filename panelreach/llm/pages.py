@@ -21,7 +21,7 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 class Block(NamedTuple):
     text: str
-    #: Names of the open elements, outermost first, and the words of their classes and ids ("tag", ".word").
+    #: Names of the open elements, outermost first, and the words of their classes and ids ("tag", ".word"), each once.
     around: tuple[str, ...]
     #: Characters of the text that are in links.
     linked: int
@@ -68,7 +68,9 @@ class _Reader(HTMLParser):
         self.links += tag == "a"
         around = self.open[-1][1]
         if tag not in INLINE:
-            around += (tag, *("." + w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v)))
+            words = ("." + w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v))
+            # Elements that add no name share the list of those around them, however deep they lie.
+            around += tuple(name for name in dict.fromkeys((tag, *words)) if name not in around)
         self.open.append((tag, around))
 
     def handle_endtag(self, tag: str) -> None:

@@ -6,8 +6,8 @@ those blocks is probed with the runs of half a window that start at every word o
 around blocks that occur elsewhere are whole windows compared, which extends the hits to the maximal
 exact repeats.
 
-Cases: a null text has no words. Rows with a null id keep all words and remove none elsewhere. Of
-several rows with the same id none removes words of the other. Texts shorter than a window stay.
+Cases: a null text has no words. Rows with a null id, or with an id that stands for different texts, keep
+all words and remove none elsewhere. Equal rows don't remove each other's. Texts shorter than a window stay.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelreach.llm.buckets import bucket_count, bucket_of, pack, unpack
 from panelreach.llm.words import hash_words, inside, mix, slices, text_bytes, windows
@@ -137,13 +138,14 @@ def _later_windows(table: pa.Table) -> pa.Table:
     return _by_document(np.concatenate((ids[later], unpack(table, "known_ids", np.int64))), np.concatenate((places[later], unpack(table, "known_places", np.int32))))
 
 
-def _without_windows(window: int):
+def _without_windows(window: int, as_is: bool):
     """The text without the words that the listed windows cover."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 counts, removed, kept = [], [], []
+                along = [name for name in part.schema.names if name == "row"]
                 texts = part.column("text").cast(pa.binary()).to_pylist()
                 for text, places in zip(texts, part.column("places"), strict=True):
                     words = (text or b"").split()
@@ -155,24 +157,30 @@ def _without_windows(window: int):
                         np.add.at(change, at + window, -1)
                         words = list(compress(words, np.cumsum(change[:-1]) == 0))
                     removed.append(counts[-1] - len(words))
-                    kept.append(b" ".join(words))
+                    kept.append(text if as_is and not removed[-1] else b" ".join(words))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                    ["doc_id", "n_words", "n_removed", "kept_text"],
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), *map(part.column, along)],
+                    ["doc_id", "n_words", "n_removed", "kept_text", *along],
                 )
 
     return run
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, carry: bool = False) -> DataFrame:
     """One row for each row of docs (doc_id, text): doc_id, n_words, n_removed, kept_text.
 
-    kept_text holds the words that stay, joined by one space. `window` is even.
+    kept_text holds the words that stay, joined by one space. `window` is even. carry: a column `row` of docs comes
+    along, and texts that lose nothing stay as they are.
     """
     size = window // 2
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    along = ["row"] if carry else []
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *along)
     buckets = bucket_count(docs)
-    known = docs.where("doc_id is not null")
+    known = docs.where("doc_id is not null").select("doc_id", "text")
+    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        texts = known.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+        known = known.join(texts.where("texts > 1"), "doc_id", "left_anti")
 
     def places(rows: DataFrame, decide) -> DataFrame:
         found = rows.groupBy("bucket").applyInArrow(decide, "doc_id long, places array<int>")
@@ -180,11 +188,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     # Both joins deal the texts out in the same way, so Spark shuffles them once.
     anchors = places(known.mapInArrow(_blocks_and_probes(size, buckets), _PACKED), _recurring_blocks)
-    near = docs.join(anchors.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "places")
+    near = docs.join(anchors.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", *along, "places")
     repeats = places(near.mapInArrow(_windows_at_blocks(window, size, buckets), _PACKED), _later_windows)
-    return docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
-        _without_windows(window), "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    schema = StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    schema = StructType([*schema.fields, *[docs.schema[name] for name in along]])
+    return docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", *along, "places").mapInArrow(_without_windows(window, carry), schema)
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

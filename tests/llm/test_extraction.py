@@ -32,3 +32,10 @@ def test_unseen_layouts():
 @pytest.mark.parametrize("html", ["<", "</p></div>", "<p", "&", "<!-- never closed", "<script>never closed", "\x00", "<b><i></b></i>"])
 def test_broken_markup_has_no_blocks_or_plain_ones(html):
     assert all(b.text.strip() for b in blocks(html))
+
+
+def test_very_deep_nesting():
+    depth = 100_000
+    page = "<div class='box main'>" * depth + "Deep down." + "</div>" * depth + "<p>After."
+    assert [b.text for b in blocks(page)] == ["Deep down.", "After."]
+    assert blocks(page)[0].around == ("div", ".box", ".main")
