@@ -1,5 +1,8 @@
 """Cleans a table of documents and encodes what stays; each stage reads what the one before it kept.
 
+Cases: rows that repeat a doc_id go or stay together as near copies and benchmark leaks, and keep their own texts.
+Other columns come through all stages but the last, whatever their names. An empty table gives an empty one.
+
 Run it on a folder that holds documents.parquet and benchmark.parquet::
 
     from corpus_pipeline import run
@@ -8,7 +11,7 @@ Run it on a folder that holds documents.parquet and benchmark.parquet::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelreach.llm.decontamination import leaks
@@ -21,6 +24,16 @@ from panelreach.session import fresh_dir
 from panelreach.sources.tables import table_path
 
 
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text in one, so that none clashes with what a step adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+
+
+def _again(docs: DataFrame, rows: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of docs from those that came along as `row`, and the changed ones."""
+    return rows.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+
+
 def name_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Fills in the language of documents that have none; those in which no language can be told go.
 
@@ -29,9 +42,8 @@ def name_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = fit(labelled_sample(docs.select("doc_id", "text", "lang"), "lang", PER_LANGUAGE, LONGEST))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id")
-    known = identify(docs.select(rest, "text"), model).where(F.col("lang_pred") != UNKNOWN)
-    return known.select("doc_id.*", "text", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = identify(docs.select(_others(docs).alias("doc_id"), "text"), model).where(F.col("lang_pred") != UNKNOWN)
+    return _again(docs, named.withColumnRenamed("doc_id", "row"), text=F.col("text"), lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,11 +53,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Takes out passages that earlier documents have; documents of which nothing is left go."""
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", "n_removed", "n_words", "kept_text").distinct()
-    out = docs.join(cut, "doc_id", "left").where("n_removed is null or n_removed < n_words")
-    out = out.withColumn("text", F.coalesce("kept_text", "text"))
-    return out.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))).select(docs.columns)
+    """Takes out passages that earlier documents have; documents of which nothing is left go.
+
+    n_chars, if there is one, follows the text where it changes.
+    """
+    cut = remove_repeats(docs.select("doc_id", "text", _others(docs).alias("row")), carry=True).where("n_removed = 0 or n_removed < n_words")
+    text = F.col("kept_text")
+    length = {"n_chars": F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length(text).cast("long"))} if "n_chars" in docs.columns else {}
+    return _again(docs, cut, text=text, **length)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
