@@ -2,10 +2,11 @@
 
 Vectors get one more number, so that the nearest in distance are those with the largest inner product. They
 are dealt to the nearest of some centres, learnt from a bounded sample. A query visits the lists of its
-nearest centres, as many as the sample needs for RECALL. There, vectors are turned by a random rotation, after which the first columns are a fair
-sample of a distance: after each block of columns, a candidate goes if its distance so far is so large that
-it would hardly be among the nearest (a hypothesis test). What is left is ranked by the exact product of the
-original vectors in double precision.
+nearest centres, as many as the sample needs for RECALL. There, vectors are turned by a random rotation, after
+which the first columns are a fair sample of a distance: after each block of columns, a candidate goes if its
+distance so far is so large that it would hardly be among the nearest (a hypothesis test). What is left is ranked
+by the exact product of the original vectors in double precision. The list of the nearest centre is searched
+first. What it holds sets the distance to beat in the others, which gets smaller as they are read.
 
 Equal vectors are stored once, with their smallest ids: one more than a result holds, since a row's own id is
 left out. Equal queries share one search. A list with more than BLOCK vectors is split, and so are the
@@ -38,8 +39,11 @@ BLOCK = 4096
 #: Each further block of queries needs another copy of the list, so it holds several times as many rows.
 ASKED = 4 * BLOCK
 COLUMNS = 16
-#: Larger values drop fewer candidates: the chance to lose one falls with exp(-STRICT**2).
-STRICT = 2.1
+#: Larger values drop fewer candidates. On 51,000 vectors of 64 dimensions, 1 reads about half of the numbers and loses
+#: one in a hundred of the nearest; 2 reads nearly all.
+STRICT = 1.0
+#: Queries and vectors that are compared at once.
+AT_ONCE = 512
 
 
 @dataclass
@@ -132,8 +136,35 @@ def _visits(index: Index, sizes: np.ndarray, nearest: int):
     return run
 
 
+def _near_enough(stored: list[np.ndarray], asked: list[np.ndarray], beat: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Pairs of a query and a vector, both in blocks of columns, that no test along the way finds too far apart.
+
+    Also returns which share of the numbers had to be compared.
+    """
+    width = sum(x.shape[1] for x in stored)
+    limits = [beat * (1 + STRICT / n**0.5) ** 2 * n / width for n in np.cumsum([x.shape[1] for x in stored])[:-1]] + [beat * (1 + 1e-5) + 1e-6]
+    so_far = (asked[0] ** 2).sum(1)[:, None] + (stored[0] ** 2).sum(1) - 2 * asked[0] @ stored[0].T
+    number, row = np.nonzero(so_far <= limits[0][:, None] + 1e-6)
+    pairs, read = so_far.size, so_far.size * stored[0].shape[1]
+    so_far = so_far[number, row]
+    for rows, points, limit in zip(stored[1:], asked[1:], limits[1:], strict=True):
+        read += len(row) * rows.shape[1]
+        apart = rows[row] - points[number]
+        so_far = so_far + np.einsum("ij,ij->i", apart, apart)
+        good = so_far <= limit[number]
+        number, row, so_far = number[good], row[good], so_far[good]
+    return number, row, read / (pairs * width)
+
+
 def _search(index: Index, nearest: int):
-    """The best ids for each query, and enough of them that `nearest` are left without any one id."""
+    """The best ids for each query, and enough of them that `nearest` are left without any one id.
+
+    `bar` is a score that the results of other lists reach already. It rises after each block of vectors.
+    """
+
+    def columns(lifted: np.ndarray) -> list[np.ndarray]:
+        turned = (lifted @ index.rotation).astype(np.float32)
+        return [np.ascontiguousarray(turned[:, low : low + COLUMNS]) for low in range(0, turned.shape[1], COLUMNS)]
 
     def run(queries: pa.Table, stored: pa.Table) -> pa.Table:
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -143,30 +174,31 @@ def _search(index: Index, nearest: int):
             begin = np.cumsum(count) - count
             # An id can have several vectors.
             wanted = nearest + int(np.unique(ids, return_counts=True)[1].max())
-            vectors, asked = _matrix(stored.column("vector")), _matrix(queries.column("vector"))
-            turned, turned_asked = index.lifted(vectors) @ index.rotation, index.lifted(asked, query=True) @ index.rotation
-            width = turned.shape[1]
-            first = min(len(vectors), 2 * wanted)
-            for number, (vector, point) in enumerate(zip(asked, turned_asked, strict=True)):
-                # The first vectors are compared in full and set the distance to beat.
-                start = ((turned[:first] - point) ** 2).sum(1)
-                beat = np.partition(start, wanted - 1)[wanted - 1] if first > wanted else np.inf
-                alive, so_far = np.arange(first, len(vectors)), np.zeros(len(vectors) - first)
-                for low in range(0, width, COLUMNS):
-                    high = min(low + COLUMNS, width)
-                    so_far = so_far + ((turned[alive, low:high] - point[low:high]) ** 2).sum(1)
-                    slack = (1 + STRICT / high**0.5) ** 2 if high < width else 1 + 1e-9
-                    good = so_far <= beat * slack * high / width + 1e-9
-                    alive, so_far = alive[good], so_far[good]
-                rows = np.concatenate((np.arange(first), alive))
-                scores = vectors[rows] @ vector
-                best = np.lexsort((ids[begin[rows]], -scores))[:wanted]
-                rows, scores = rows[best], np.repeat(scores[best], count[rows[best]])
-                own = np.concatenate([ids[begin[k] : begin[k] + count[k]] for k in rows])
-                best = np.lexsort((own, -scores))[:wanted]
-                out[0].append(np.full(len(best), number))
-                out[1].append(own[best])
-                out[2].append(scores[best])
+            vectors, every = _matrix(stored.column("vector")), _matrix(queries.column("vector"))
+            bars = queries.column("bar").to_numpy().astype(float)
+            turned = columns(index.lifted(vectors))
+            for first in range(0, len(every), AT_ONCE):
+                asked, bar = every[first : first + AT_ONCE], np.nan_to_num(bars[first : first + AT_ONCE], nan=-np.inf)
+                points, square = columns(index.lifted(asked, query=True)), (asked**2).sum(1) + index.longest**2
+                number, row, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+                for low in range(0, len(vectors), AT_ONCE):
+                    n, r, _ = _near_enough([x[low : low + AT_ONCE] for x in turned], points, (square - 2 * bar).astype(np.float32))
+                    number, row = np.concatenate((number, n)), np.concatenate((row, r + low))
+                    scores = np.concatenate((scores, np.einsum("ij,ij->i", vectors[r + low], asked[n])))
+                    order = np.lexsort((ids[begin[row]], -scores, number))
+                    number, row, scores = number[order], row[order], scores[order]
+                    rank = np.arange(len(number)) - np.searchsorted(number, number)
+                    last = rank == wanted - 1
+                    bar[number[last]] = np.maximum(bar[number[last]], scores[last])
+                    number, row, scores = (x[rank < wanted] for x in (number, row, scores))
+                # Every id of a vector is a result of its own.
+                copies = count[row]
+                place = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+                own, number, scores = ids[np.repeat(begin[row], copies) + place], np.repeat(number, copies), np.repeat(scores, copies)
+                order = np.lexsort((own, -scores, number))
+                order = order[np.arange(len(order)) - np.searchsorted(number[order], number[order]) < wanted]
+                for x, values in zip(out, (number[order] + first, own[order], scores[order]), strict=True):
+                    x.append(values)
         number, ids, scores = (np.concatenate(x) for x in out)
         return pa.table({"query": queries.column("query").take(pa.array(number)), "vec_id": pa.array(ids), "score": pa.array(scores)})
 
@@ -214,16 +246,28 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     dealt = stored.mapInArrow(_dealt(index), f"ids array<long>, vector {kind}, list int")
     sizes = _list_sizes(dealt, len(index.centres))
     visits = materialize(asked.select("query", "vector").distinct().mapInArrow(_visits(index, sizes, nearest), f"{query}, vector {kind}, lists array<int>"))
-    visits = visits.withColumn("list", F.explode("lists")).drop("lists")
     parts = _by_list(np.maximum(1, -(-sizes // BLOCK)))
-    blocks = _by_list(np.maximum(1, -(-_list_sizes(visits, len(sizes)) // ASKED)))
-    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(F.element_at("ids", 1)), parts).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("query"), blocks).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    group = ["list", "part", "block"]
-    found = visits.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(_search(index, nearest), f"{query}, vec_id long, score double")
-    best = found.groupBy("query").agg(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("best"))
-    again = F.size("best") - F.size(F.array_distinct("best.vec_id"))
-    best = best.withColumn("best", F.slice("best", 1, again + nearest + 1))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(F.element_at("ids", 1)), parts).cast("int"))
+
+    def searched(visits: DataFrame) -> DataFrame:
+        blocks = _by_list(np.maximum(1, -(-_list_sizes(visits, len(sizes)) // ASKED)))
+        stored = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("query"), blocks).cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        group = ["list", "part", "block"]
+        return visits.groupBy(*group).cogroup(stored.groupBy(*group)).applyInArrow(_search(index, nearest), f"{query}, vec_id long, score double")
+
+    def merged_best(found: DataFrame) -> DataFrame:
+        """For each query the best results, and one more of other ids than a result holds."""
+        best = found.groupBy("query").agg(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))).alias("best"))
+        again = F.size("best") - F.size(F.array_distinct("best.vec_id"))
+        return best.withColumn("best", F.slice("best", 1, again + nearest + 1))
+
+    # The nearest list sets the score to beat in all others.
+    first = materialize(searched(visits.select("query", "vector", F.lit(None).cast("double").alias("bar"), F.element_at("lists", 1).alias("list"))))
+    full = F.size(F.array_distinct("best.vec_id")) > nearest
+    bars = merged_best(first).where(full).select("query", (-F.element_at("best", -1).far).alias("bar"))
+    others = visits.select("query", "vector", F.explode(F.slice("lists", 2, len(sizes))).alias("list")).join(bars, "query", "left")
+    best = merged_best(first.unionByName(searched(others)))
 
     # Results go back to the ids that asked; those of a frequent query are dealt out.
     asked = materialize(asked.select(F.col("vec_id").alias("query_id"), "query").distinct())
