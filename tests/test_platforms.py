@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelreach.operators import platforms as X
 from panelreach.plans import cross_platform as CP
@@ -16,6 +17,7 @@ REPORTS = [
     (CP.unmapped_base_platforms, CP.UNMAPPED_BASE_PLATFORMS_SQL),
     (CP.audience_window_scan, CP.AUDIENCE_WINDOW_SCAN_SQL),
     (CP.audience_window_row_count, CP.AUDIENCE_WINDOW_ROW_COUNT_SQL),
+    (CP.series_tv_and_digital_time, CP.SERIES_TV_AND_DIGITAL_TIME_SQL),
 ]
 IDS = [r[0].__name__ for r in REPORTS]
 
@@ -77,3 +79,13 @@ def test_worked_cross_platform_case(spark):
 def test_top_by_demo_plans_a_partial_group_limit(spark, sf001):
     plan = CP.cross_platform_top_by_demo(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_titles_are_linked_whatever_their_case(spark, sf0001):
+    tuning, series = read_table(spark, sf0001, "tuning"), read_table(spark, sf0001, "series")
+    mapped = X.map_platforms(read_table(spark, sf0001, "platform_audience"), read_table(spark, sf0001, "platform_map"))
+    plain = [tuple(r) for r in CP.weekly_title_time(tuning, series, mapped).collect()]
+    other = CP.weekly_title_time(tuning, series.withColumn("series_name", F.concat(F.lit(" "), F.upper("series_name"))), mapped)
+    ok, why = rows_equal([tuple(r) for r in other.collect()], plain)
+    assert ok, why
+    assert any(r[2] is not None and r[3] is not None for r in plain)
