@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelreach.functions import dec4, exact_share, exact_value, fixed_sum, from_micro, micro_units, ratio, whole, wide_sum
@@ -40,24 +40,33 @@ def by_household(tuning: DataFrame) -> DataFrame:
     return tuning.repartition("hh_id")
 
 
-def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Partial sums per (node, slice, household), with marks for first slices.
+#: Measures of row_sums, which add up.
+SUMS = ("secs", "rf_sum", "rf_rows", "vf_sum", "vf_rows", "row_secs")
 
-    ``first`` is true on a household's first slice in the node, ``first_of_all``
-    on its first one anywhere. Every row counts, repeats included; ``row_secs``
-    sums seconds x the row's own volume factor. If the rows have a depth, its smallest is kept.
-    """
-    depth = [F.min("depth").alias("min_depth")] if "depth" in viewing.columns else []
-    sums = viewing.groupBy("node", *grain, "hh_id").agg(
+
+def row_sums() -> list[Column]:
+    """Aggregates of tuning rows that household slices are made of."""
+    return [
         F.sum("seconds").alias("secs"),
         F.sum(micro_units("adj_reach_factor")).alias("rf_sum"),
         F.count("adj_reach_factor").alias("rf_rows"),
         F.sum(micro_units("adj_volume_factor")).alias("vf_sum"),
         F.count("adj_volume_factor").alias("vf_rows"),
-        F.min("network_id").alias("min_network_id"),
         F.sum(micro_units(F.col("seconds") * F.col("adj_volume_factor"))).alias("row_secs"),
-        *depth,
-    )
+    ]
+
+
+def household_slices(viewing: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Partial sums per (node, slice, household), with marks for first slices.
+
+    ``first`` is true on a household's first slice in the node, ``first_of_all``
+    on its first one anywhere. Every row counts, repeats included; ``row_secs``
+    sums seconds x the row's own volume factor. If the rows have a depth, its smallest is kept. Rows may also be
+    sums of tuning rows already (row_sums), by keys that hold the slice's.
+    """
+    depth = [F.min("depth").alias("min_depth")] if "depth" in viewing.columns else []
+    measures = [F.sum(c).alias(c) for c in SUMS] if "rf_sum" in viewing.columns else row_sums()
+    sums = viewing.groupBy("node", *grain, "hh_id").agg(*measures, F.min("network_id").alias("min_network_id"), *depth)
     # Both windows need the same sort, within one household.
     in_node = Window.partitionBy("hh_id", "node").orderBy(*grain)
     anywhere = Window.partitionBy("hh_id").orderBy("node", *grain)

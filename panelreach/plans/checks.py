@@ -52,7 +52,9 @@ FACTOR_COLUMNS = {
 
 def factor_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-days where a projection factor or the universe takes more than one value."""
-    g = read_table(spark, data_dir, "tuning").groupBy("market_id", "broadcast_day").agg(
+    # A market-day has few different combinations, so distinct counts of each column see few rows.
+    combinations = read_table(spark, data_dir, "tuning").select("market_id", "broadcast_day", *FACTOR_COLUMNS).distinct()
+    g = combinations.groupBy("market_id", "broadcast_day").agg(
         *[F.count_distinct(c).alias(out) for c, out in FACTOR_COLUMNS.items()])
     any_conflict = None
     for out in FACTOR_COLUMNS.values():

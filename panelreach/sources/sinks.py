@@ -8,6 +8,9 @@ stopped between these two moves leaves no stable folder; ``read_report`` then re
 time. Spark writes ``_SUCCESS`` when the write commits, and readers take the
 newest committed run. A rerun therefore replaces what readers see, a stopped
 run leaves nothing visible, and nothing is ever deleted.
+
+``deliver_parts`` is for large tables of which a delivery changes only some parts, such as days. Unchanged parts stay
+where they are; the list of all parts' folders is a small table that ``deliver`` switches in one step.
 """
 
 from __future__ import annotations
@@ -105,3 +108,27 @@ def remove_own_run(spark: SparkSession, path: str) -> None:
     """Delete one run folder that the calling job wrote itself earlier in the same run."""
     fs, jpath = _fs(spark, path)
     fs.delete(jpath, True)
+
+
+def _parts(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Folder of each part of a table by its partition (``day=17450``); few, as they are days or the like."""
+    if latest_run(spark, root, f"{name}_parts") is None:
+        return {}
+    return {r.part: r.folder for r in read_latest(spark, root, f"{name}_parts").collect()}
+
+
+def deliver_parts(df: DataFrame, root: str, name: str, by: str) -> list[str]:
+    """Write rows as new versions of the parts (values of the column ``by``) that they hold; return these parts."""
+    spark, root = df.sparkSession, root.rstrip("/")
+    run = deliver(df, root, name, partition_by=[by])
+    fs, path = _fs(spark, run)
+    new = {st.getPath().getName(): st.getPath().toString() for st in fs.listStatus(path) if st.isDirectory()}
+    rows = list((_parts(spark, root, name) | new).items())
+    deliver(spark.createDataFrame(rows, "part string, folder string").coalesce(1), root, f"{name}_parts")
+    return sorted(new)
+
+
+def read_parts(spark: SparkSession, root: str, name: str, only: Sequence[str] | None = None) -> DataFrame | None:
+    """The newest version of each part, or of some; without the column that parts them. None if there is none."""
+    folders = [folder for part, folder in _parts(spark, root.rstrip("/"), name).items() if only is None or part in only]
+    return spark.read.parquet(*folders) if folders else None

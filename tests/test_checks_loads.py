@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelreach.operators.merge import merge_latest
 from panelreach.plans import checks as C
 from panelreach.plans import loads as L
 from panelreach.plans import ratings as R
 from panelreach.schemas import TUNING
-from panelreach.sources.sinks import read_report
+from panelreach.sources.sinks import read_parts, read_report
 from panelreach.sources.tables import SchemaMismatch, check_schema, read_table
 from tests.compare import assert_matches, duck, rows_equal
 
@@ -90,6 +91,26 @@ def test_merge_holds_the_latest_delivery_also_when_run_again(spark, sf001, odd_d
     assert_matches(L.tuning_merge_by_key(spark, data_dir, out_root=str(tmp_path)), data_dir, L.TUNING_MERGE_SQL)
 
 
+def test_a_delivery_rewrites_only_its_days(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    L.tuning_merge_by_key(spark, sf0001, out_root=root)
+    before = read_parts(spark, root, "tuning_by_key")
+    day = before.agg(F.min("broadcast_day")).first()[0]
+    delivery = read_table(spark, sf0001, "tuning").where(F.col("broadcast_day") == day).limit(5)
+    delivery = delivery.withColumn("delivery_id", F.lit(1_000_000).cast("long")).withColumn("seconds", F.lit(1).cast("long"))
+    want = merge_latest(before.unionByName(delivery), L.TUNING_KEY).collect()
+    files, kept = set(before.inputFiles()), before.where(F.col("broadcast_day") != day).count()
+    days = L.merge_deliveries(delivery, root)
+    after = read_parts(spark, root, "tuning_by_key")
+    ok, why = rows_equal([tuple(r) for r in after.select(*before.columns).collect()], [tuple(r) for r in want])
+    assert ok, why
+    assert len(days) == 1 and kept
+    changed = set(after.inputFiles()) - files
+    assert changed and all(f"/{days[0]}/" in f for f in changed)
+    assert L.merge_deliveries(delivery.limit(0), root) == []
+    assert read_parts(spark, root, "tuning_by_key").count() == len(want)
+
+
 def test_merges_of_two_inputs_stay_apart(spark, sf0001, odd_dir):
     for data_dir in (sf0001, odd_dir):
         assert_matches(L.tuning_merge_by_key(spark, data_dir), data_dir, L.TUNING_MERGE_SQL)
@@ -110,8 +131,6 @@ def test_a_stop_between_the_moves_leaves_a_report(spark, tmp_path):
 
 
 def test_a_later_delivery_wins_with_less_or_nothing(spark):
-    from panelreach.operators.merge import merge_latest
-
     rows = [(0, 1, 900), (2, 1, 100), (1, 1, 500), (0, 2, 7), (3, 2, None), (3, 2, None), (0, 3, 4), (0, 3, 5), (0, 3, 5)]
     table = spark.createDataFrame(rows, "delivery_id long, k int, seconds int")
     want = [(0, 3, 4), (0, 3, 5), (2, 1, 100), (3, 2, None)]

@@ -90,3 +90,21 @@ def test_total_reports_scan_each_feed_once(spark, sf0001, monkeypatch, total):
     plans.append(report._jdf.queryExecution().executedPlan().toString())
     for feed in ("tuning", "person_viewing"):
         assert sum(plan.split("+- == Initial Plan ==")[0].count(f"/{feed}.parquet") for plan in plans) == 1, feed
+
+
+def test_daily_run_reads_tuning_once(spark, sf0001, monkeypatch, tmp_path):
+    from panelreach.plans import loads
+
+    plans = []
+
+    def noted(step):
+        def run(df, *args):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return step(df, *args)
+        return run
+
+    for step in ("materialize", "replace"):
+        monkeypatch.setattr(loads, step, noted(getattr(loads, step)))
+    loads.person_and_ratings_daily_run(spark, sf0001, out_root=str(tmp_path))
+    assert len(plans) == 6
+    assert [plan.split("+- == Initial Plan ==")[0].count("/tuning.parquet") for plan in plans] == [1, 0, 0, 0, 0, 0]
