@@ -29,6 +29,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def _write(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str] | None) -> None:
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
