@@ -5,9 +5,11 @@ front of the text; its second reads pieces, or the bytes of a character that no
 text it is a lattice of pieces from one place to another. The path with the least total cost (the tropical
 semiring) is the encoding.
 
-For a unigram model a piece costs its negative score. A byte-pair model has no costs that add up: its merges
-decide which pieces may follow each other. There, going from one piece to the next costs nothing if merging
-the two pieces' characters gives exactly these two, and is impossible otherwise; one path is left.
+For a unigram model a piece costs its negative score. Costs are added in double precision, so where two paths
+differ by rounding only, the cheaper one is taken even if single precision would prefer the other. A byte-pair
+model has no costs that add up: its merges decide which pieces may follow each other. There, going from one piece
+to the next costs nothing if merging the two pieces' characters gives exactly these two, and is impossible
+otherwise; one path is left.
 
 In most models no piece goes on past the end of a word, and none holds letters and other characters. Then the text
 is parted there, and each part is encoded by itself and remembered.
@@ -68,6 +70,8 @@ class PieceCoder:
                 self.output[-1] = b""
                 self.unknown = number if piece.type == kinds.UNKNOWN else self.unknown
         self.falls_back = all(self.bytes)
+        #: Cost of a character without a piece of its own in a unigram model: ten more than the dearest piece.
+        self.stray = 10.0 - min(self.scores.values(), default=0.0)
         self.longest = max(map(len, self.numbers), default=1)
         self.parts = next((p for p in _PARTS if all(len(p.findall(piece)) == 1 for piece in self.numbers)), None)
         #: Parts met lately, and those met before them; frequent ones move over when the older half is dropped.
@@ -140,9 +144,8 @@ class PieceCoder:
                 score = scores.get(text[start:end])
                 if score is not None and cost[start] - score < cost[end]:
                     cost[end], arrived[end] = cost[start] - score, text[start:end]
-            if not arrived[end]:
-                # A character without a piece is far dearer than any piece.
-                cost[end], arrived[end] = cost[end - 1] + 1e6, text[end - 1]
+            if text[end - 1] not in scores and cost[end - 1] + self.stray < cost[end]:
+                cost[end], arrived[end] = cost[end - 1] + self.stray, text[end - 1]
         path, end = [], len(text)
         while end:
             path.append(arrived[end])
@@ -162,7 +165,7 @@ class PieceCoder:
             return []
         text = self.prefix + text.replace(" ", MARK)
         if not self.parts:
-            return self.shortest_path(text)
+            return self.joined(self.shortest_path(text))
         words, found = self.words, self.parts.findall(text)
         out = []
         for word in found:
@@ -173,7 +176,13 @@ class PieceCoder:
                     words = self.words
                 numbers = words[word] = self.older.get(word) or tuple(self.shortest_path(word))
             out.append(numbers)
-        return list(chain.from_iterable(out))
+        return self.joined(list(chain.from_iterable(out)))
+
+    def joined(self, numbers: list[int]) -> list[int]:
+        """Without byte fallback, neighbouring characters that no piece has are one unknown piece."""
+        if self.falls_back or self.unknown not in numbers:
+            return numbers
+        return [n for before, n in zip([None, *numbers], numbers) if n != self.unknown or before != n]
 
     def decode(self, numbers: list[int]) -> str:
         text = b"".join(map(self.output.__getitem__, numbers)).decode("utf-8", "replace")

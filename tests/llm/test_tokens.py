@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from sentencepiece import sentencepiece_model_pb2
 
-from panelreach.llm.pieces import MODEL, encode_pieces, tokenizer_file
+from panelreach.llm.pieces import MODEL, PieceCoder, encode_pieces, tokenizer_file
 from panelreach.llm.token_counts import FIRST, MOST, PATTERN, RANKS, SHARE, _encoder, attribute, section_tokens
 
 ODD = [None, "", " ", "  a  b ", "日本語 and\n\ttabs 🙂", "aaaaaaaaaaaaaaaa", "é" * 5000, "x" * 3000, "a\n\n\nb\n", "\n", "1234567!!!"]
@@ -22,6 +23,38 @@ def test_pieces_are_those_of_the_library(spark, sf0001):
     assert all(r.pieces == own.encode(texts[r.doc_id] or "") for r in got)
 
 
+def unigram_model(texts, fallback, over_words, seed):
+    """A made-up vocabulary for the test: random stretches of texts, with scores that single precision adds up exactly."""
+    choice, model = random.Random(seed), sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, fallback
+    model.normalizer_spec.remove_extra_whitespaces = False
+    kinds = model.SentencePiece
+    model.pieces.add(piece="<unk>", score=0, type=kinds.UNKNOWN)
+    for byte in range(256 if fallback else 0):
+        model.pieces.add(piece=f"<0x{byte:02X}>", score=0, type=kinds.BYTE)
+    stretches = set()
+    for text in texts:
+        text = "▁" + text.replace(" ", "▁")
+        for _ in range(50):
+            at = choice.randrange(len(text))
+            stretches.add(text[at : at + choice.randint(1, 6)])
+    for piece in sorted(x for x in stretches if over_words or "▁" not in x[1:]):
+        model.pieces.add(piece=piece, score=-choice.randint(128, 640) / 64, type=kinds.NORMAL)
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("fallback", [False, True])
+@pytest.mark.parametrize("over_words", [False, True])
+def test_unigram_pieces_are_those_of_the_library(spark, sf0001, fallback, over_words):
+    texts = [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").where("length(text) BETWEEN 1 AND 5000").collect()]
+    for seed in range(3):
+        model = unigram_model(texts[seed::3], fallback, over_words, seed)
+        library, own = sentencepiece.SentencePieceProcessor(model_proto=model), PieceCoder(model)
+        for text in [*texts, *filter(None, ODD), "日本語€€ x€", "€"]:
+            assert own.encode(text) == library.encode(text), text[:80]
+            assert own.decode(own.encode(text)) == text or not fallback
+
+
 def test_lines_add_up_to_the_document(spark):
     ranks = tokenizer_file(RANKS)
     encoder = _encoder(ranks)[0]
