@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from panelreach.operators import households as H
 from panelreach.plans import households as HP
 from tests.compare import assert_matches
 
@@ -51,3 +53,12 @@ def test_node_reach_frequency(spark, sf001, odd_dir, which):
     reach = {r.node: r.reach for r in HP.node_raw_reach(spark, data_dir).collect()}
     at_one = {r.node: r.reach_at_least for r in freq.where("frequency = 1").collect()}
     assert at_one == reach
+
+
+def test_larger_feeds_get_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Adaptive execution would deal both feeds out to as many tasks as there are cores."""
+    monkeypatch.setattr(H, "ROWS_A_TASK", 1000)
+    for rows in (100_000, 400_000):
+        dealt = H.by_household(spark.range(rows).select((F.col("id") % 50_000).alias("hh_id")))
+        largest = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 2 * H.ROWS_A_TASK
