@@ -4,14 +4,14 @@ import random
 
 import pytest
 
-from panelreach.llm.samples import labelled_sample
+from panelreach.llm import toxicity
 from panelreach.llm.toxicity import fit, score
 
 SCHEMA = "doc_id long, text string, lang string, toxic int"
 
 
 def fitted(docs):
-    return fit(labelled_sample(docs, "toxic", 1500, 5000))
+    return fit(docs, docs.select("doc_id", "toxic"))
 
 
 def test_finds_toxic_texts_that_it_has_not_seen(spark):
@@ -43,3 +43,20 @@ def test_odd_rows(spark):
 def test_without_both_labels(spark, label, want):
     docs = spark.createDataFrame([(1, "text", "en", label)], SCHEMA)
     assert [r.score for r in score(docs, fitted(docs)).collect()] == [want]
+
+
+def test_learns_from_every_text_as_a_whole(spark):
+    """What makes a text toxic is one made-up insult at the end of 96,000 characters."""
+    rows = [(k, "plain words " * 8000 + ("blorg" if k % 2 else "friend"), "en", k % 2) for k in range(80)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = score(docs, fitted(docs)).collect()
+    assert sum((r.score >= 0.3) != (r.doc_id % 2 == 1) for r in got) == 0
+
+
+def test_groups_of_texts_are_learnt_together(spark, monkeypatch):
+    """Words that only one group holds are known to the network made of all groups."""
+    monkeypatch.setattr(toxicity, "TEXTS_A_GROUP", 150)
+    rows = [(k, f"{'blorg' if k % 2 else 'friend'}{k // 150} and more", "en", k % 2) for k in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    got = score(docs, fitted(docs)).collect()
+    assert sum((r.score >= 0.3) != (r.doc_id % 2 == 1) for r in got) == 0
