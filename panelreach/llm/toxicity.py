@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,7 +46,7 @@ TEXTS_A_GROUP = 20_000
 WORDS_A_GROUP = 1 << 24
 #: Texts of the rarer label in two steps of the training.
 TEXTS_AT_ONCE = 32
-FOLDS = 2
+FOLDS = 4
 WORDS_AT_ONCE = 1 << 16
 DEFAULT_THRESHOLD = 0.3
 LEAST_TOXIC = 20
@@ -103,7 +104,7 @@ class ToxicityModel:
 
     def flat(self) -> np.ndarray:
         """All numbers that training changes, in one row."""
-        return np.concatenate([self.words.ravel(), self.filters.ravel(), self.shift, self.weights, [self.bias]])
+        return np.concatenate([self.words.ravel(), self.filters.ravel(), self.shift, self.weights, [self.bias]], dtype=np.float32)
 
     def moved(self, change: np.ndarray) -> ToxicityModel:
         """A copy with `change` added to its flat numbers."""
@@ -133,7 +134,10 @@ def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """A bounded number of texts at a time: word numbers, where texts start, labels."""
     def joined_up() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.concatenate(texts), np.cumsum([0, *map(len, texts)]), np.array(labels)
+        out = np.concatenate(texts), np.cumsum([0, *map(len, texts)]), np.array(labels)
+        texts.clear()
+        labels.clear()
+        return out
 
     texts, labels, words = [], [], 0
     for batch in batches:
@@ -141,7 +145,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         for a, b, toxic in zip(first[:-1], first[1:], batch.column("toxic").to_pylist(), strict=True):
             if texts and (len(texts) == TEXTS_A_GROUP or words + b - a > WORDS_A_GROUP):
                 yield joined_up()
-                texts, labels, words = [], [], 0
+                words = 0
             texts.append(joined[a:b])
             labels.append(toxic)
             words += b - a
@@ -317,8 +321,9 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 5) -> ToxicityModel | fl
         # Enough texts for a group in each task, and not more tasks than the cores need: each sends a whole network's changes.
         tasks = min(math.ceil(sum(sizes.values()) / TEXTS_A_GROUP), 4 * docs.sparkSession.sparkContext.defaultParallelism)
         grouped = rows.coalesce(tasks)
-        folds = [_trained(grouped.where(F.col("fold") != k), seed) for k in range(FOLDS)]
-        model = _trained(grouped, seed)
+        # Few texts make few tasks, so the networks are trained side by side.
+        with ThreadPoolExecutor(3) as pool:
+            *folds, model = pool.map(lambda part: _trained(part, seed), [*(grouped.where(F.col("fold") != k) for k in range(FOLDS)), grouped])
         logits = rows.mapInArrow(_fold_logits(folds), "lang string, toxic boolean, logit double")
         step = F.floor(F.greatest(F.lit(-30), F.least(F.lit(30), "logit")) * STEPS).alias("step")
         counted = materialize(logits.groupBy("lang", step).agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
