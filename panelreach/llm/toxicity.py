@@ -19,9 +19,11 @@ scores are its value, and without labels 0. Rows without a label, text or doc_id
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,10 +108,13 @@ class ToxicityModel:
         """All numbers that training changes, in one row."""
         return np.concatenate([self.words.ravel(), self.filters.ravel(), self.shift, self.weights, [self.bias]], dtype=np.float32)
 
-    def moved(self, change: np.ndarray) -> ToxicityModel:
-        """A copy with `change` added to its flat numbers."""
+    def moved(self, changes: Iterable[tuple[int, np.ndarray]] = ()) -> ToxicityModel:
+        """A copy with changes added to its flat numbers, each from a place on."""
+        flat = self.flat()
+        for at, change in changes:
+            flat[at : at + len(change)] += change
         sizes = [self.words.size, self.filters.size, self.shift.size, self.weights.size]
-        words, filters, shift, weights, bias = np.split((self.flat() + change).astype(np.float32), np.cumsum(sizes))
+        words, filters, shift, weights, bias = np.split(flat, np.cumsum(sizes))
         return ToxicityModel(words.reshape(self.words.shape), filters.reshape(self.filters.shape), shift, weights, float(bias[0]))
 
 
@@ -160,26 +165,33 @@ def _in_parts(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "sums"])
 
 
-def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, own in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
-            sums[part] = sums.get(part, 0) + np.frombuffer(own.as_buffer(), np.int64)
-    for part, own in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "sums"])
+def _added_up(unit: int | None):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, own in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
+                sums[part] = sums.get(part, 0) + np.frombuffer(own.as_buffer(), np.int64)
+        for part, own in sums.items():
+            own = (own / unit).astype(np.float32) if unit else own
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["part", "sums"])
+
+    return run
 
 
-def _total(rows: DataFrame, sums_of_task, size: int) -> np.ndarray:
-    """The sum of the whole numbers, `size` in a row, that sums_of_task makes of each task's rows."""
+def _total(rows: DataFrame, sums_of_task, unit: int | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """The sum of the rows of whole numbers that sums_of_task makes of each task's rows: parts other than 0 and their places.
+
+    With a unit, sums are counted in it and come as single-precision numbers. Few parts travel in one task's result and
+    only parts are handed on, so that Spark's driver holds no further copies of a sum as large as the network.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _in_parts(sums_of_task(batches))
 
     schema = "part int, sums binary"
-    out = np.zeros(size, np.int64)
-    for row in rows.select("words", "toxic").mapInArrow(run, schema).repartition("part").mapInArrow(_added_up, schema).toArrow().to_pylist():
-        own = np.frombuffer(row["sums"], np.int64)
-        out[row["part"] * PART :][: len(own)] = own
-    return out
+    parts = rows.select("words", "toxic").mapInArrow(run, schema).repartition(math.ceil(BUCKETS * SIZE / PART), "part")
+    for batch in parts.mapInArrow(_added_up(unit), schema).toArrow().to_batches():
+        for part, own in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
+            yield part * PART, np.frombuffer(own.as_buffer(), np.float32 if unit else np.int64)
 
 
 def _texts_with_word(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -250,7 +262,7 @@ def _changes(start: ToxicityModel, share: float, turns: range, seed: int):
         before = start.flat()
         total = np.zeros(len(before), np.int64)
         for numbers, first, toxic in _groups(batches):
-            model = start.moved(np.zeros(1))
+            model = start.moved()
             _train(model, numbers, first, toxic, share, turns, np.random.default_rng((seed, turns.start)))
             total += np.rint((model.flat() - before) * (UNIT * len(toxic))).astype(np.int64)
         return total
@@ -260,7 +272,9 @@ def _changes(start: ToxicityModel, share: float, turns: range, seed: int):
 
 def _trained(rows: DataFrame, seed: int) -> ToxicityModel | None:
     """A network fitted to all rows (words, toxic); none if they don't hold both labels."""
-    counts = _total(rows, _texts_with_word, 2 * (BUCKETS + 2)).reshape(2, -1)
+    counts = np.zeros((2, BUCKETS + 2), np.int64)
+    for at, own in _total(rows, _texts_with_word):
+        counts.reshape(-1)[at : at + len(own)] = own
     clean, toxic = counts[:, -1].tolist()
     if not clean or not toxic:
         return None
@@ -268,7 +282,7 @@ def _trained(rows: DataFrame, seed: int) -> ToxicityModel | None:
     model = _blank_model(counts[:, :-1], share, np.random.default_rng(seed))
     for low in range(0, PASSES, PASSES_APART):
         turns = range(low, min(PASSES, low + PASSES_APART))
-        model = model.moved(_total(rows, _changes(model, share, turns, seed), len(model.flat())) / (UNIT * (clean + toxic)))
+        model = model.moved(_total(rows, _changes(model, share, turns, seed), UNIT * (clean + toxic)))
     return model
 
 
@@ -290,20 +304,23 @@ def _best_threshold(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
     return float(scores[order][np.argmax(2 * hits / (called + (weight * toxic).sum()))])
 
 
-def _fold_logits(models: list[ToxicityModel | None]):
-    """Each text's logit by the network that was fitted to the other folds."""
+def _logits(model: ToxicityModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fold = batch.column("fold").to_numpy()
-            for k, model in enumerate(models):
-                own = batch.filter(pa.array(fold == k))
-                if own.num_rows:
-                    logits = model.logits(*_unpacked(own.column("words"))) if model else np.zeros(own.num_rows)
-                    yield pa.RecordBatch.from_arrays([own.column("lang"), own.column("toxic"), pa.array(logits.astype(np.float64))], ["lang", "toxic", "logit"])
+            logits = model.logits(*_unpacked(batch.column("words"))) if model else np.zeros(batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(logits.astype(np.float64))], ["lang", "toxic", "logit"])
 
     return run
 
 
+def _fold_steps(rows: DataFrame, grouped: DataFrame, fold: int, seed: int) -> DataFrame:
+    """Texts of a fold by language and logit, by a network that was fitted to the other folds and isn't kept."""
+    model = _trained(grouped.where(F.col("fold") != fold), seed)
+    logits = rows.where(F.col("fold") == fold).select("lang", "toxic", "words").mapInArrow(_logits(model), "lang string, toxic boolean, logit double")
+    step = F.floor(F.greatest(F.lit(-30), F.least(F.lit(30), "logit")) * STEPS).alias("step")
+    return materialize(logits.groupBy("lang", step).agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
+
+
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 5) -> ToxicityModel | float:
     """Learns from every text of docs (doc_id, text, lang) with a label in labels (doc_id, toxic).
 
@@ -314,19 +331,20 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 5) -> ToxicityModel | fl
     labels = labels.where("toxic is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("boolean").alias("toxic"))
     fold = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(FOLDS)).cast("int").alias("fold")
     with intermediates(docs.sparkSession):
-        rows = materialize(docs.mapInArrow(_numbered, "doc_id long, lang string, words binary").join(labels, "doc_id").select("lang", "words", "toxic", fold))
+        # Both sides are always shuffled by id: a group of texts is then a mix of all, however the files are ordered.
+        rows = materialize(docs.mapInArrow(_numbered, "doc_id long, lang string, words binary").join(labels.hint("merge"), "doc_id").select("lang", "words", "toxic", fold))
         sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
         if len(sizes) < 2:
             return float(True in sizes)
         # Enough texts for a group in each task, and not more tasks than the cores need: each sends a whole network's changes.
         tasks = min(math.ceil(sum(sizes.values()) / TEXTS_A_GROUP), 4 * docs.sparkSession.sparkContext.defaultParallelism)
         grouped = rows.coalesce(tasks)
-        # Few texts make few tasks, so the networks are trained side by side.
-        with ThreadPoolExecutor(3) as pool:
-            *folds, model = pool.map(lambda part: _trained(part, seed), [*(grouped.where(F.col("fold") != k) for k in range(FOLDS)), grouped])
-        logits = rows.mapInArrow(_fold_logits(folds), "lang string, toxic boolean, logit double")
-        step = F.floor(F.greatest(F.lit(-30), F.least(F.lit(30), "logit")) * STEPS).alias("step")
-        counted = materialize(logits.groupBy("lang", step).agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
+        # Few texts make few tasks, so two networks are trained side by side; more would only fill the memory of Spark's driver.
+        with ThreadPoolExecutor(2) as pool:
+            folds = [pool.submit(copy_context().run, _fold_steps, rows, grouped, k, seed) for k in range(FOLDS)]
+            model = pool.submit(_trained, grouped, seed).result()
+            steps = reduce(DataFrame.unionByName, [fold.result() for fold in folds])
+        counted = steps.groupBy("lang", "step").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         whole = counted.groupBy("step").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")).orderBy("step").toArrow()
         known = counted.where("lang <> ''").groupBy("lang").agg(F.sum("toxic").alias("all")).where(F.col("all") >= LEAST_TOXIC)
         languages = counted.join(known, "lang").select("lang", "step", "texts", "toxic").orderBy("lang", "step").toArrow()

@@ -1,6 +1,7 @@
 """Held-out quality of toxicity scores on made-up texts, and texts or labels that are missing."""
 
 import random
+import tracemalloc
 
 import pytest
 
@@ -60,3 +61,15 @@ def test_groups_of_texts_are_learnt_together(spark, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
     got = score(docs, fitted(docs)).collect()
     assert sum((r.score >= 0.3) != (r.doc_id % 2 == 1) for r in got) == 0
+
+
+def test_few_copies_of_the_network_are_held_at_once(spark):
+    """Spark's driver would otherwise hold a network of each fold, and several copies of each change."""
+    docs = spark.createDataFrame([(k, f"{'blorg' if k % 2 else 'friend'} and more", "en", k % 2) for k in range(200)], SCHEMA)
+    tracemalloc.start()
+    try:
+        fitted(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 12 * 4 * toxicity.BUCKETS * toxicity.SIZE
