person_audience_total_deduplicated: sum person viewing without leaving its household tasks

Symptom: The report wrote 1,058 MB of shuffle over 0.09 GB of input and read as much, nearly 12 times its input.
Evidence: 481 MB of it were person rows, repeated for every node: they were already dealt out by household, but Spark's grouping sets rename the household key, so both sums per household dealt them out again.
Fix: median_entries repeats each row for its two kinds of keys and leaves the household column as it is, so both sums run in the tasks that hold the rows. These tasks now hold more sums at once, so they get a quarter of the rows each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1574 -> 1276 s, shuffle 10.64 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7922 -> 6016 s, shuffle 63.58 -> 24.60 GB, spill 0.00 -> 0.00 GB, read 10.91 -> 12.51 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 1564 -> 1284 s, shuffle 10.42 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 449 -> 449 MB.

@@ -40,20 +40,21 @@ CONTENT_INTERVAL = ("content_id", "time_id")
 ROWS_A_TASK = 200_000
 
 
-def by_household(viewing: DataFrame) -> DataFrame:
+def by_household(viewing: DataFrame, copies: int = 1) -> DataFrame:
     """Tuning or person rows dealt out by household; the later steps keep that partitioning.
 
     The number of tasks grows with the rows, so that a task's memory does not. Left to Spark, it would follow the
-    size of the narrow rows before they are repeated for every node.
+    size of the narrow rows before they are repeated for every node. copies: how many times later steps hold each row in
+    memory; a task gets fewer rows in return.
     """
-    return viewing.repartition(_tasks(viewing), "hh_id")
+    return viewing.repartition(_tasks(viewing, copies), "hh_id")
 
 
-def _tasks(viewing: DataFrame) -> int:
-    return max(viewing.sparkSession.sparkContext.defaultParallelism, math.ceil(viewing.count() / ROWS_A_TASK))
+def _tasks(viewing: DataFrame, copies: int) -> int:
+    return max(viewing.sparkSession.sparkContext.defaultParallelism, math.ceil(viewing.count() * copies / ROWS_A_TASK))
 
 
-def nodes_by_household(viewing: DataFrame, *lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def nodes_by_household(viewing: DataFrame, *lookups: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, copies: int = 1) -> DataFrame:
     """Tuning or person rows joined with lookups by content item (nodes, say), and dealt out by household.
 
     Lookups within the bound are broadcast to rows that are dealt out already. A larger one makes the join deal rows
@@ -61,10 +62,10 @@ def nodes_by_household(viewing: DataFrame, *lookups: DataFrame, max_rows: int =
     """
     sides = [bounded_broadcast(lookup, max_rows) for lookup in lookups]
     small = all(side is not lookup for side, lookup in zip(sides, lookups, strict=True))
-    joined = by_household(viewing) if small else viewing
+    joined = by_household(viewing, copies) if small else viewing
     for side in sides:
         joined = joined.join(side, "content_id")
-    return joined if small else joined.repartition(_tasks(viewing), "hh_id")
+    return joined if small else joined.repartition(_tasks(viewing, copies), "hh_id")
 
 
 #: Measures of row_sums, which add up.

@@ -75,33 +75,40 @@ def pooled_coviewing(persons: DataFrame, keys: Sequence[str] = ("node",)) -> Dat
 
 
 COVIEWING_LEVEL, VIEWER_LEVEL = 1, 2
+#: median_entries counts each person row for two medians, and its task holds the sums of two aggregations.
+COPIES = 4
 
 
 def median_entries(persons: DataFrame, coviewing_keys: Sequence[str] = ("node",),
                    viewer_keys: Sequence[str] = ("node",), pooled: bool = False) -> DataFrame:
     """Both median inputs from one pass over the person rows.
 
-    A grouping-sets aggregate yields (coviewing_keys, household, item) rows
-    and (viewer_keys, household, person) rows together; one more aggregation
+    Each row is repeated for both kinds of keys, so that one aggregation yields
+    (coviewing_keys, household, item) and (viewer_keys, household, person) rows; one more
     turns the first into co-viewing entries (cvf, min weight) and rolls the
     second up to viewer entries per household (vpvh, min of the persons' max
     weights). ``_level`` tells them apart (COVIEWING_LEVEL, VIEWER_LEVEL);
     columns a level does not group by are NULL on its rows. Per node both
     kinds keep the node; over a whole selection viewers drop it. pooled: viewers
     per household over all nodes come along, without a node.
+
+    All keys hold the household: rows dealt out by household are not shuffled again.
     """
     cols = list(dict.fromkeys([*coviewing_keys, *viewer_keys, "hh_id", "content_id", "person_id"]))
     sets = [[*coviewing_keys, "hh_id", "content_id"], [*viewer_keys, "hh_id", "person_id"]]
     sets += [["hh_id", "person_id"]] if pooled else []
-    cov_id = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in sets[0])
-    first = persons.groupingSets(sets, *cols).agg(
+    # Spark's own grouping sets rename every key, so it would no longer know that the rows are dealt out by household.
+    repeated = persons.withColumn("_set", F.explode(F.array(*[F.lit(i) for i in range(len(sets))])))
+    for c in cols:
+        if others := [i for i, keys in enumerate(sets) if c not in keys]:
+            repeated = repeated.withColumn(c, F.when(~F.col("_set").isin(others), F.col(c)))
+    first = repeated.groupBy(*cols, "_set").agg(
         F.sum(micro_units("model_minutes")).alias("_mm"),
         F.max("hh_minutes").alias("_hm"),
         F.min("hh_weight").alias("_w_min"),
         F.max("hh_weight").alias("_w_max"),
         F.sum(log_units("log10_miss")).alias("_log"),
-        F.when(F.grouping_id() == cov_id, F.lit(COVIEWING_LEVEL)).otherwise(F.lit(VIEWER_LEVEL)).alias("_level"),
-    )
+    ).withColumn("_level", F.when(F.col("_set") == 0, F.lit(COVIEWING_LEVEL)).otherwise(F.lit(VIEWER_LEVEL)))
     viewer = F.col("_level") == VIEWER_LEVEL
     return first.groupBy(*[c for c in cols if c != "person_id"], "_level").agg(
         ratio(from_micro(F.sum("_mm")), F.max("_hm")).alias("cvf"),

@@ -143,7 +143,7 @@ def weighted_median_household_minutes(spark: SparkSession, data_dir: str) -> Dat
 # ---- whole selection ----------------------------------------------------------------------------
 
 def selection_persons(person_viewing: DataFrame, hierarchy: DataFrame, nodes: Nodes, keys: DataFrame | None = None,
-                      modes: Sequence[str] = (PER_NODE, DEDUPLICATED)) -> DataFrame:
+                      modes: Sequence[str] = (PER_NODE, DEDUPLICATED), copies: int = 1) -> DataFrame:
     """Person rows of the whole selection with their counting mode and node key.
 
     per_node counts a person row once for every selected node containing its
@@ -153,9 +153,9 @@ def selection_persons(person_viewing: DataFrame, hierarchy: DataFrame, nodes: No
     for mode in modes:
         if mode == PER_NODE:
             bridge = keyed_bridge(hierarchy, node_keys(hierarchy, nodes) if keys is None else keys, nodes)
-            rows = H.nodes_by_household(person_viewing, bridge)
+            rows = H.nodes_by_household(person_viewing, bridge, copies=copies)
         else:
-            rows = H.nodes_by_household(person_viewing, selected_content(hierarchy, nodes)).withColumn(
+            rows = H.nodes_by_household(person_viewing, selected_content(hierarchy, nodes), copies=copies).withColumn(
                 "node", F.lit(None).cast("bigint"))
         parts.append(rows.withColumn("mode", F.lit(mode)))
     return reduce(DataFrame.unionByName, parts)
@@ -192,7 +192,7 @@ def selection_running_weight(spark: SparkSession, data_dir: str, nodes: Nodes =
     """Every entry of both selection medians with its running and half-total weight, for audit."""
     hierarchy = read_table(spark, data_dir, "hierarchy")
     keys = node_keys(hierarchy, nodes)
-    persons = selection_persons(read_table(spark, data_dir, "person_viewing"), hierarchy, nodes, keys)
+    persons = selection_persons(read_table(spark, data_dir, "person_viewing"), hierarchy, nodes, keys, copies=P.COPIES)
     entries = P.by_measure(selection_entries(persons)).select(
         "mode", "measure", "node", "hh_id", "content_id", "value", "hh_weight")
     weights = running_weight(entries, ["mode", "measure"], "value", "hh_id", "hh_weight")
@@ -224,7 +224,7 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
     # One small row per node each, written once: they feed the node rows and the totals.
     totals, factors = _both(
         lambda: materialize(H.node_totals(H.household_slices(viewing, grain), grain)),
-        lambda: materialize(node_medians(H.nodes_by_household(person_viewing, bridge), pooled=total == PER_NODE)))
+        lambda: materialize(node_medians(H.nodes_by_household(person_viewing, bridge, copies=P.COPIES), pooled=total == PER_NODE)))
     of_nodes, of_selection = F.col("node") != SELECTION, F.col("node") == SELECTION
     projection = H.project(totals.where(of_nodes), "late")
     rows = with_labels(P.apply_person_factors(projection, factors), keys)
@@ -277,7 +277,7 @@ def person_audience_by_day(spark: SparkSession, data_dir: str, nodes: Nodes = No
     days = tuning.select("content_id", "broadcast_day").distinct()
     viewing, persons = (
         rows.withColumn("node", F.struct("node", "broadcast_day"))
-        for rows in (H.nodes_by_household(tuning, bridge), H.nodes_by_household(person_viewing, days, bridge)))
+        for rows in (H.nodes_by_household(tuning, bridge), H.nodes_by_household(person_viewing, days, bridge, copies=P.COPIES)))
     totals, by_label = _both(
         lambda: materialize(H.node_totals(H.household_slices(viewing, H.INTERVAL), H.INTERVAL)),
         lambda: node_medians(persons))
