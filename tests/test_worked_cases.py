@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from panelreach.operators import households as H
+from panelreach.operators import weighted
 from panelreach.operators.selection import by_node, node_bridge
 from panelreach.operators.weighted import running_weight, weighted_median
 from panelreach.plans.households import household_reach
@@ -88,14 +89,20 @@ MEDIAN_CASES = [
 ]
 
 
+@pytest.fixture(params=[0, 750, 100_000], ids=["buckets", "both", "whole"])
+def whole_group(request, monkeypatch):
+    """Largest group that is sorted as a whole; larger ones are cut into buckets."""
+    monkeypatch.setattr(weighted, "WHOLE_GROUP", request.param)
+
+
 @pytest.mark.parametrize("entries,median", MEDIAN_CASES)
-def test_weighted_median_cases(spark, entries, median):
+def test_weighted_median_cases(spark, entries, median, whole_group):
     df = spark.createDataFrame([("g", v, w) for v, w in entries], "g string, v double, w double")
     rows = weighted_median(df, ["g"], "v", "w").collect()
     assert (rows[0].v if rows else None) == median
 
 
-def test_median_does_not_depend_on_bucket_width(spark):
+def test_median_does_not_depend_on_bucket_width(spark, whole_group):
     """Bucketed running sums agree with a brute-force sort for coarse and fine buckets."""
     import random
 
@@ -123,6 +130,20 @@ def test_median_does_not_depend_on_bucket_width(spark):
         assert got == {g: v for g, v in want.items() if v is not None}
 
 
+def test_medians_of_odd_groups(spark, whole_group):
+    """A group without a key, or with no value at all, gives no row; minus zero is zero; not-a-number sorts last."""
+    rows = [(None, 1.0, 1.0), ("none", None, 2.0), ("zero", -0.0, 1.0), ("nan", float("nan"), 1.0), ("nan", 3.0, 1.5), ("last", float("nan"), 1.0)]
+    found = weighted_median(spark.createDataFrame(rows, "g string, v double, w double"), ["g"], "v", "w").collect()
+    assert {r.g: str(r.v) for r in found} == {"zero": "0.0", "nan": "3.0", "last": "nan"}
+    assert len(found) == 3
+
+
+def test_small_groups_are_shuffled_once(spark):
+    df = spark.range(1000).selectExpr("id % 9 as g", "cast(id as double) as v", "1.0d as w")
+    plan = weighted_median(df, ["g"], "v", "w")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_running_weight_orders_ties_by_household(spark):
     df = spark.createDataFrame([("n", 1, 2.0, 1.0), ("n", 2, 2.0, 1.5), ("n", 3, None, 0.5), ("n", 4, 1.0, None)],
                                "node string, hh_id bigint, vpvh double, hh_weight double")
