person_audience_report: leave out slice sums that the report doesn't use

Symptom: The report wrote 330 MB of shuffle over 0.09 GB of input and read as much.
Evidence: 89 MB of it were partial sums per node and quarter hour. They carried row-weighted seconds, a wide decimal that only total rows need, and marks for the reach of the whole selection, which no person report reads; the write of the node totals kept both alive.
Fix: person_audience drops these columns before it writes the node totals, so Spark no longer computes, sorts or shuffles them. Reports with totals keep their row-weighted seconds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 900 s, shuffle 9.55 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.68 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4353 -> 3917 s, shuffle 57.23 -> 21.21 GB, spill 0.00 -> 0.00 GB, read 9.81 -> 11.25 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 879 -> 903 s, shuffle 9.26 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.73 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -221,9 +221,11 @@ def person_audience(tuning: DataFrame, person_viewing: DataFrame, hierarchy: Dat
         # The selection is one more node, so its figures come out of the same pass over each feed.
         bridge = bridge.unionByName(whole_selection(hierarchy, nodes))
     viewing = H.nodes_by_household(tuning, bridge)
+    # Sums that no row of the report needs are dropped before the write, so that slices don't carry them through the shuffle.
+    unused = ["selection_reach"] if total else ["selection_reach", "row_secs"]
     # One small row per node each, written once: they feed the node rows and the totals.
     totals, factors = _both(
-        lambda: materialize(H.node_totals(H.household_slices(viewing, grain), grain)),
+        lambda: materialize(H.node_totals(H.household_slices(viewing, grain), grain).drop(*unused)),
         lambda: materialize(node_medians(H.nodes_by_household(person_viewing, bridge, copies=P.COPIES), pooled=total == PER_NODE)))
     of_nodes, of_selection = F.col("node") != SELECTION, F.col("node") == SELECTION
     projection = H.project(totals.where(of_nodes), "late")

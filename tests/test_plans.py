@@ -92,6 +92,25 @@ def test_total_reports_scan_each_feed_once(spark, sf0001, monkeypatch, total):
         assert sum(plan.split("+- == Initial Plan ==")[0].count(f"/{feed}.parquet") for plan in plans) == 1, feed
 
 
+def test_slices_carry_only_sums_that_the_report_uses(spark, sf0001, monkeypatch):
+    """Row-weighted seconds are for total rows only, and no person report counts the selection's first slices."""
+    from panelreach.plans import persons
+    from panelreach.session import materialize
+
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(persons, "materialize", noted)
+    for total, unused in ((None, {"row_secs", "first_of_all"}), (persons.PER_NODE, {"first_of_all"})):
+        plans.clear()
+        persons.person_audience(*persons._inputs(spark, sf0001), total=total)
+        slices = next(plan for plan in plans if "rf_sum" in plan)
+        assert {c for c in ("row_secs", "first_of_all") if c in slices} == {"row_secs", "first_of_all"} - unused
+
+
 def test_daily_run_reads_tuning_once(spark, sf0001, monkeypatch, tmp_path):
     from panelreach.plans import loads
 
